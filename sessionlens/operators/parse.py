@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import java_trim, whitespace_tokens
-from ..functions.timestamps import parse_padded_time, parse_search_time, time_status
+from ..functions.timestamps import let, parse_padded_time, parse_search_time, time_status
 
 NO_ID = "NO_ID"
 
@@ -198,7 +198,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     df = df.withColumn("events", event_blocks(F.col("lines")))
     return (df.withColumn("quick_all", _quick_parse(F.col("events")))
               .withColumn("card_all", _card_parse(F.col("events")))
-              .withColumn("open_all", _open_parse(F.col("events"), F.col("start_ts"))))
+              .withColumn("open_all", let(F.col("start_ts"), lambda st: _open_parse(F.col("events"), st))))
 
 
 def _count(arr: str, pred) -> Column:
@@ -233,20 +233,24 @@ def build_sessions(parsed: DataFrame, keep: tuple[str, ...] = ("path", "server",
     """One nested row per session: start, linked quick and card searches, all kept opens, errors.
 
     Linking is row-local: each search gets the session's opens with an equal search id. This is the
-    equi-join of searches and opens on (session, search id) without a shuffle.
+    equi-join of searches and opens on (session, search id) without a shuffle. The kept opens are
+    bound once per row (``let``) so the open parse is not repeated for every search.
     """
-    opens = F.transform(F.filter(F.col("open_all"), lambda o: o["kept"]), _open_struct)
-    df = parsed.select(*keep, "start_ts", "bad_header", F.size("events").alias("n_events"),
-                       "quick_all", "card_all", opens.alias("doc_opens"), error_counts().alias("errors"))
-    quick = F.transform(F.filter(F.col("quick_all"), lambda q: q["kept"]), lambda q: F.struct(
-        q["event_no"].alias("event_no"), q["ts"].alias("ts"), q["ts_raw"].alias("ts_raw"),
-        q["ts_status"].alias("ts_status"), q["search_id"].alias("search_id"), q["query"].alias("query"),
-        q["results"].alias("results"), q["has_results"].alias("has_results"),
-        linked_opens(q["search_id"], F.col("doc_opens")).alias("doc_opens")))
-    card = F.transform(F.col("card_all"), lambda c: F.struct(
-        c["event_no"].alias("event_no"), c["ts"].alias("ts"), c["ts_raw"].alias("ts_raw"),
-        c["ts_status"].alias("ts_status"), c["search_id"].alias("search_id"), c["params"].alias("params"),
-        c["results"].alias("results"), c["terminated"].alias("terminated"),
-        linked_opens(c["search_id"], F.col("doc_opens")).alias("doc_opens")))
-    return df.select(*keep, "start_ts", "bad_header", "n_events", quick.alias("quick_searches"),
-                     card.alias("card_searches"), "doc_opens", "errors")
+    def link(opens: Column) -> Column:
+        quick = F.transform(F.filter(F.col("quick_all"), lambda q: q["kept"]), lambda q: F.struct(
+            q["event_no"].alias("event_no"), q["ts"].alias("ts"), q["ts_raw"].alias("ts_raw"),
+            q["ts_status"].alias("ts_status"), q["search_id"].alias("search_id"), q["query"].alias("query"),
+            q["results"].alias("results"), q["has_results"].alias("has_results"),
+            linked_opens(q["search_id"], opens).alias("doc_opens")))
+        card = F.transform(F.col("card_all"), lambda c: F.struct(
+            c["event_no"].alias("event_no"), c["ts"].alias("ts"), c["ts_raw"].alias("ts_raw"),
+            c["ts_status"].alias("ts_status"), c["search_id"].alias("search_id"), c["params"].alias("params"),
+            c["results"].alias("results"), c["terminated"].alias("terminated"),
+            linked_opens(c["search_id"], opens).alias("doc_opens")))
+        return F.struct(quick.alias("quick_searches"), card.alias("card_searches"), opens.alias("doc_opens"))
+
+    kept_opens = F.transform(F.filter(F.col("open_all"), lambda o: o["kept"]), _open_struct)
+    nested = parsed.select(*keep, "start_ts", "bad_header", F.size("events").alias("n_events"),
+                           let(kept_opens, link).alias("nested"), error_counts().alias("errors"))
+    return nested.select(*keep, "start_ts", "bad_header", "n_events", "nested.quick_searches",
+                         "nested.card_searches", "nested.doc_opens", "errors")

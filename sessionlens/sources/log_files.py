@@ -77,9 +77,24 @@ def frame_records(files: DataFrame, content: str = "content", keep: tuple[str, .
     """
     text = decode_windows_1251(F.col(content)) if dict(files.dtypes)[content] == "binary" else F.col(content)
     pieces = F.filter(F.split(text, RECORD_DELIMITER, -1), lambda r: ~is_blank(r))
-    return files.select(*keep, F.posexplode(pieces).alias("session_no", "text"))
+    # The outer generator keeps the optimizer from duplicating the decode into an inferred filter.
+    return (files.select(*keep, F.posexplode_outer(pieces).alias("session_no", "text"))
+            .filter(F.col("session_no").isNotNull()))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound and row-local, so a small input packed into one Parquet row group would
+    otherwise run in one task. Large inputs already split into many partitions and are left as
+    they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_session_logs(spark: SparkSession, path: str) -> DataFrame:
     """One row per session record of the current deliveries: path, server, file_id, session_no, text."""
-    return frame_records(current_deliveries(read_log_files(spark, path)))
+    return frame_records(spread_small_input(current_deliveries(read_log_files(spark, path))))
