@@ -78,9 +78,7 @@ def approx_top_opened_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..operators.parse import build_sessions
-    parsed = parsed_records(spark, tables_dir)
-    return A.session_summary(parsed, build_sessions(parsed))
+    return A.session_summary(parsed_records(spark, tables_dir))
 
 
 def sessions_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
