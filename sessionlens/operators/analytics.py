@@ -317,13 +317,19 @@ def landing_lag(files_with_starts: DataFrame) -> DataFrame:
 
 
 def feed_late_lines(feed: DataFrame, late_after_s: int = 3600) -> DataFrame:
-    """Per server and day of writing: lines, late lines (by first arrival), re-sent offsets, worst lag."""
+    """Per server and day of writing: lines, late lines (by first arrival), re-sent offsets, worst lag.
+
+    A line is its ``feed_offset``; its first arrival decides its lag. Late means a lag strictly
+    above ``late_after_s`` seconds, compared exactly (the times carry microseconds); the worst lag
+    is reported in whole seconds, truncated.
+    """
     first = feed.groupBy("feed_offset").agg(
         F.min("received_at").alias("received_at"), F.count("*").alias("copies"),
-        F.first("server").alias("server"), F.first("logged_at").alias("logged_at"))
-    lag = F.timestamp_diff("SECOND", "logged_at", "received_at")
-    return first.groupBy("server", F.to_date("logged_at").alias("day")).agg(
-        F.count("*").alias("n_lines"), F.count(F.when(lag > late_after_s, 1)).alias("n_late"),
+        F.min_by(F.struct("server", "logged_at"), "received_at").alias("line"))
+    lag = F.timestamp_diff("SECOND", "line.logged_at", "received_at")
+    late = F.col("received_at") > F.col("line.logged_at") + F.make_dt_interval(secs=F.lit(late_after_s))
+    return first.groupBy(F.col("line.server").alias("server"), F.to_date("line.logged_at").alias("day")).agg(
+        F.count("*").alias("n_lines"), F.count(F.when(late, 1)).alias("n_late"),
         F.count(F.when(F.col("copies") > 1, 1)).alias("n_repeated"), F.max(lag).alias("max_lag_s"))
 
 

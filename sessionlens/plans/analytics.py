@@ -140,6 +140,27 @@ def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.landing_lag(per_file.filter(F.col("max_start").isNotNull()))
 
 
+# The same results in SQL over the raw tables, as an independent check (DuckDB dialect).
+FEED_LATE_LINES_SQL = """
+WITH first_copy AS (
+  SELECT feed_offset, min(received_at) AS received_at, count(*) AS copies,
+         arg_min(server, received_at) AS server, arg_min(logged_at, received_at) AS logged_at
+  FROM log_feed GROUP BY feed_offset)
+SELECT server, CAST(logged_at AS DATE) AS day, count(*) AS n_lines,
+       count(*) FILTER (WHERE received_at > logged_at + INTERVAL 1 HOUR) AS n_late,
+       count(*) FILTER (WHERE copies > 1) AS n_repeated,
+       max((epoch_us(received_at) - epoch_us(logged_at)) // 1000000) AS max_lag_s
+FROM first_copy GROUP BY 1, 2
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT path, count(*) AS n_deliveries, count(DISTINCT content) AS n_contents,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       first(file_id ORDER BY landed_at DESC, file_id DESC) AS current_file_id
+FROM log_files GROUP BY path HAVING count(*) >= 2
+"""
+
+
 def feed_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.feed_late_lines(read_log_feed(spark, table_path(tables_dir, "log_feed")))
 

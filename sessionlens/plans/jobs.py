@@ -209,13 +209,25 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def upsert_sessions_by_path(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             n_batches: int = 3) -> DataFrame:
-    """Merge all deliveries in several batches of arbitrary order, then report each path's state."""
+    """Merge all deliveries in several batches, newest first, then report each path's state.
+
+    The batches are landing-time ranges cut at approximate quantiles and merged from the newest
+    range back, so older deliveries keep arriving after the ones that replace them; the merge
+    must still leave each path with its newest delivery.
+    """
     out = _out(spark, out_dir, "upsert_sessions_by_path")
     store = SessionStore(spark, out)
     files = read_log_files(spark, table_path(tables_dir, "log_files"))
-    # Batches cut by a hash of the file id, merged in reverse: order must not matter.
-    for b in reversed(range(n_batches)):
-        store.merge(files.filter(F.pmod(F.xxhash64("file_id"), F.lit(n_batches)) == b))
+    moment = F.unix_micros(F.col("landed_at").cast("timestamp"))
+    cuts = files.select(F.percentile_approx(moment, [i / n_batches for i in range(1, n_batches)]).alias("q")).first()["q"]
+    edges = [None, *sorted(set(cuts or [])), None]
+    for lo, hi in reversed(list(zip(edges[:-1], edges[1:]))):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (moment >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (moment < F.lit(hi))
+        store.merge(files.filter(cond))
     state = store.rows().groupBy("path").agg(
         F.first("file_id").alias("file_id"), F.first("landed_at").alias("landed_at"),
         F.count("session_no").alias("n_sessions"))
