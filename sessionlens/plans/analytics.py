@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import analytics as A
 from ..operators import reports, tables
 from ..operators.parse import parse_records
-from ..sources.log_files import current_deliveries, frame_records, read_log_files
+from ..sources.log_files import current_deliveries, frame_records, read_log_files, read_session_logs
 from ..sources.log_feed import read_log_feed
 from .common import parsed_records, sessions, table_path
 
@@ -127,7 +127,6 @@ def card_request_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identical_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..sources.log_files import read_session_logs
     return A.identical_sessions(read_session_logs(spark, table_path(tables_dir, "log_files")))
 
 

@@ -27,6 +27,39 @@ from ..sources.streams import as_instant, read_table_stream
 MAX_DELAY = "2 hours"
 WINDOW = "1 hour"
 
+# The same result in SQL over the raw feed, as an independent check (DuckDB dialect). A time is
+# dd.MM.yyyy_HH:mm:ss; a day past the month's end (up to 31) is clamped to it and 24:00:00 is
+# midnight of the next day.
+HOURLY_OPENS_SQL = r"""
+WITH first_copy AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_offset ORDER BY received_at) AS copy_no
+                 FROM log_feed) WHERE copy_no = 1),
+lines AS (
+  SELECT server, logged_at, received_at,
+         regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s FROM first_copy),
+tokens AS (
+  SELECT *, regexp_split_to_array(s, '[ \t\n\x0B\f\r]+') AS toks FROM lines),
+fields AS (
+  SELECT server, logged_at, received_at,
+         TRY_CAST(substr(toks[2], 1, 2) AS INT) AS d, TRY_CAST(substr(toks[2], 4, 2) AS INT) AS mo,
+         TRY_CAST(substr(toks[2], 7, 4) AS INT) AS y, TRY_CAST(substr(toks[2], 12, 2) AS INT) AS h,
+         TRY_CAST(substr(toks[2], 15, 2) AS INT) AS mi, TRY_CAST(substr(toks[2], 18, 2) AS INT) AS sec
+  FROM tokens
+  WHERE s LIKE 'DOC_OPEN%' AND len(toks) >= 4
+    AND regexp_full_match(toks[2], '[0-9]{2}\.[0-9]{2}\.[0-9]{4}_[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND received_at <= logged_at + INTERVAL 2 HOUR),
+valid AS (
+  SELECT server,
+         make_timestamp(y, mo, least(d, day(last_day(make_date(y, mo, 1)))), 0, 0, 0)
+           + to_hours(h) + to_minutes(mi) + to_seconds(sec) AS ts
+  FROM fields
+  WHERE y BETWEEN 1 AND 9999 AND mo BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31
+    AND mi BETWEEN 0 AND 59 AND sec BETWEEN 0 AND 59
+    AND (h BETWEEN 0 AND 23 OR (h = 24 AND mi = 0 AND sec = 0)))
+SELECT server, date_trunc('hour', ts) AS window_start, count(*) AS n
+FROM valid GROUP BY 1, 2
+"""
+
 
 def timed_open_lines(feed: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
     """Feed rows that are timed document opens received in time, with their time ``ts``."""
