@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ LOG_FILES_SCHEMA = T.StructType([
 ])
 
 RECORD_DELIMITER = "SESSION_START"
+DEFAULT_CHARSET = "windows-1251"
 
 # Superseded deliveries are a small share of all files; below this many ids the anti-join
 # that removes them is broadcast instead of shuffling the file contents.
@@ -66,17 +69,26 @@ def current_deliveries(files: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST
     return files.join(old, "file_id", "left_anti")
 
 
-def frame_records(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ("path", "server", "file_id")) -> DataFrame:
+def decode_content(content: Column, charset: str = DEFAULT_CHARSET) -> Column:
+    """Bytes to text: Windows-1251 by the JVM-side translation, any other charset by ``decode``."""
+    if charset.lower().replace("-", "") in ("windows1251", "cp1251"):
+        return decode_windows_1251(content)
+    return F.decode(content, charset)
+
+
+def frame_records(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ("path", "server", "file_id"),
+                  delimiter: str = RECORD_DELIMITER, charset: str = DEFAULT_CHARSET) -> DataFrame:
     """Split each file's text into session records.
 
-    The bytes are decoded from Windows-1251 (0x98 as U+FFFD). Every ``SESSION_START``, even in
+    The bytes are decoded from ``charset`` (by default Windows-1251, 0x98 as U+FFFD). Every
+    ``delimiter`` (by default ``SESSION_START``), even in
     mid-line, ends one record and starts the next and is removed; text before the first one is a
     record too. Records holding only characters up to U+0020 are dropped, the others keep their
     text untrimmed. ``session_no`` is the 0-based position among kept records of the file.
     Framing is row-local: no shuffle, and file splits cannot cut a record.
     """
-    text = decode_windows_1251(F.col(content)) if dict(files.dtypes)[content] == "binary" else F.col(content)
-    pieces = F.filter(F.split(text, RECORD_DELIMITER, -1), lambda r: ~is_blank(r))
+    text = decode_content(F.col(content), charset) if dict(files.dtypes)[content] == "binary" else F.col(content)
+    pieces = F.filter(F.split(text, re.escape(delimiter), -1), lambda r: ~is_blank(r))
     # The outer generator keeps the optimizer from duplicating the decode into an inferred filter.
     return (files.select(*keep, F.posexplode_outer(pieces).alias("session_no", "text"))
             .filter(F.col("session_no").isNotNull()))
@@ -95,6 +107,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_session_logs(spark: SparkSession, path: str) -> DataFrame:
+def read_session_logs(spark: SparkSession, path: str, delimiter: str = RECORD_DELIMITER,
+                      charset: str = DEFAULT_CHARSET) -> DataFrame:
     """One row per session record of the current deliveries: path, server, file_id, session_no, text."""
-    return frame_records(spread_small_input(current_deliveries(read_log_files(spark, path))))
+    return frame_records(spread_small_input(current_deliveries(read_log_files(spark, path))),
+                         delimiter=delimiter, charset=charset)
