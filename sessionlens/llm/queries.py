@@ -11,9 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, license_scan, pii, quality, toxicity
+from ..scratch import Scratch
+from . import bpe, decontamination, license_scan, pii, quality, toxicity, url_trust, warc
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,24 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted properties, posterior quality and the decision to keep for every document."""
     return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to allow or block, by rules and by the trust of their hosts."""
+    return url_trust.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC files and read back; repeated payloads are stored once.
+
+    Length and digest come from the payload that was read, and for revisits from their headers.
+    """
+    folder = f"{Scratch(spark, 'warc').root}/pages"
+    pages = read_table(spark, tables_dir, "pages")
+    warc.write_archives(warc.page_records(pages), folder)
+    records = warc.read_archives(spark, folder)
+    page_id = lambda name: F.nullif(F.regexp_replace(name, "^urn:page:", ""), F.lit("")).cast("bigint")
+    return records.select(page_id(F.col("record_id")).alias("page_id"),
+                          F.coalesce(F.octet_length("payload").cast("bigint"), "payload_length").alias("payload_bytes"),
+                          F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type",
+                          page_id(F.col("refers_to")).alias("refers_to"))
