@@ -289,7 +289,10 @@ def _between_groups(shared: DataFrame, groups: DataFrame, bodies: DataFrame, lik
 
 
 def group_near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_shingles`` and ``component_id`` of every row: the smallest id that links lead to, its own included."""
+    """``id_col``, ``n_shingles`` and ``component_id`` of every row: the smallest id that links lead to, its own included.
+
+    Also returns ``text_hash`` and ``group``, which names the group of a text (null without words) even where ids repeat.
+    """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     scratch = Scratch(docs.sparkSession, "ngram-join")
     sets = scratch.keep(_shingled(docs, like))
@@ -313,6 +316,18 @@ def group_near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col:
     least = (least.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
     ids = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = least.select("set_id", "component").join(ids, "component").select("set_id", "component_id")
+    named = least.select("set_id", "component").join(ids, "component").select("set_id", "component_id", F.col("component").alias("group"))
     return (sets.join(named, "set_id", "left")
-            .select(F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select(F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", "group"))
+
+
+def one_per_group(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near copies, that with the smallest id, and every row without words; all columns stay."""
+    key, text_hash = F.coalesce(F.col(id_col).cast("bigint"), F.lit(SMALLEST_ID)), F.xxhash64(text_col)
+    groups = group_near_copies(docs, like, id_col, text_col).filter("group is not null")
+    first = (groups.groupBy("group").agg(F.min(F.struct(F.coalesce(F.col(id_col).cast("bigint"), F.lit(SMALLEST_ID)).alias("_key"),
+                                                        F.col("text_hash").alias("_hash"))).alias("row")).select("row.*"))
+    has_words = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = (docs.filter(has_words).withColumns({"_key": key, "_hash": text_hash}).join(first, ["_key", "_hash"], "left_semi")
+            .dropDuplicates(["_key", "_hash"]).drop("_key", "_hash"))
+    return kept.unionByName(docs.filter(~has_words))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..scratch import Scratch
-from . import bpe, decontamination, license_scan, pii, quality, toxicity, url_trust, warc
+from . import bpe, decontamination, license_scan, ngram_join, pii, quality, suffix_dedup, toxicity, url_trust, warc
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -91,3 +91,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.coalesce(F.octet_length("payload").cast("bigint"), "payload_length").alias("payload_bytes"),
                           F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type",
                           page_id(F.col("refers_to")).alias("refers_to"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a four-word shingle similarity of 85 % or more."""
+    return ngram_join.group_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document earlier documents already have, and a digest of the bytes that stay."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).cast("bigint").alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
