@@ -7,6 +7,7 @@ recomputation, and a step that is no longer needed can be removed at once.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +45,8 @@ class Scratch:
             jvm = self.spark._jvm
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def free_shuffles(self) -> None:
+        """Let Spark delete shuffle files of finished steps now; it does so when their plans are garbage."""
+        gc.collect()
+        self.spark._jvm.System.gc()
