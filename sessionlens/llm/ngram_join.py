@@ -213,15 +213,20 @@ def _similar(pairs: DataFrame, bodies: DataFrame, like: Similarity) -> DataFrame
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def _central_partners(shared: DataFrame) -> DataFrame:
-    """For each set, the members of its buckets that share most signatures with many sets: pairs ``a``, ``b``.
+def _with_hubs(shared: DataFrame) -> DataFrame:
+    """Each shared signature's sets with its ``hub``: the member that has most in common with other sets.
 
     An original has more in common with its altered copies than these have with each other.
     """
     sizes = shared.groupBy("sig").agg(F.count("*").alias("n"))
     weight = shared.join(sizes, "sig").groupBy("set_id").agg(F.sum("n").alias("weight"))
     hubs = shared.join(weight, "set_id").groupBy("sig").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("hub"))
-    tried = shared.join(hubs, "sig").filter("hub != set_id").groupBy("set_id", "hub").agg(F.count("*").alias("n"))
+    return shared.join(hubs, "sig")
+
+
+def _closest_hubs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a set and the hubs that it shares most signatures with."""
+    tried = shared.filter("hub != set_id").groupBy("set_id", "hub").agg(F.count("*").alias("n"))
     best = tried.withColumn("rank", F.expr("row_number() over (partition by set_id order by n desc, hub)")).filter(F.col("rank") <= TRIED_MEMBERS)
     return best.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
 
@@ -273,17 +278,19 @@ def _pair_batch(found: set[tuple[int, int]]) -> pa.RecordBatch:
 def _between_groups(shared: DataFrame, groups: DataFrame, bodies: DataFrame, like: Similarity) -> DataFrame:
     """All pairs ``a``, ``b`` that share a signature, are in different groups and may be similar.
 
-    A bucket is cut into chunks of about ``CHUNK`` sets, and each pair of its chunks is compared by itself.
+    Buckets with the same hub have much the same members, so these are compared once for all such buckets. They are cut
+    into chunks of about ``CHUNK`` sets, and each pair of chunks is compared by itself.
     """
     named = (shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .select("sig", "set_id", F.coalesce("component", "set_id").alias("group")))
-    mixed_up = (named.groupBy("sig").agg(F.count("*").alias("n"), F.min("group").alias("one"), F.max("group").alias("other"))
-                .filter("one != other").select("sig", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")))
-    rows = (named.join(mixed_up, "sig").join(bodies.select("set_id", "size", "sketch"), "set_id")
+             .select("sig", "hub", "set_id", F.coalesce("component", "set_id").alias("group")))
+    several = named.groupBy("sig").agg(F.min("group").alias("one"), F.max("group").alias("other")).filter("one != other").select("sig")
+    members = named.join(several, "sig", "left_semi").select("hub", "set_id", "group").distinct()
+    chunks = members.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    rows = (members.join(chunks, "hub").join(bodies.select("set_id", "size", "sketch"), "set_id")
             .withColumn("chunk", F.pmod(F.xxhash64("set_id"), "chunks").cast("int"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
-    key = ["sig", "low", "high"]
-    return (rows.select("sig", F.least("chunk", "with").alias("low"), F.greatest("chunk", "with").alias("high"), "chunk", "set_id",
+    key = ["hub", "low", "high"]
+    return (rows.select("hub", F.least("chunk", "with").alias("low"), F.greatest("chunk", "with").alias("high"), "chunk", "set_id",
                         "group", "size", "sketch")
             .repartition(*key).sortWithinPartitions(*key).mapInArrow(_pairs_apart(like), "a bigint, b bigint").distinct())
 
@@ -307,7 +314,9 @@ def group_near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col:
               .join(one_row, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"]))
     bodies = scratch.keep(bodies.select("text").mapInArrow(_sketches(like), "set_id bigint, size bigint, sketch binary, text string"))
 
-    links = scratch.keep(_similar(_plausible(_central_partners(shared), bodies, like), bodies, like))
+    scratch.free_shuffles()
+    shared = scratch.keep(_with_hubs(shared))
+    links = scratch.keep(_similar(_plausible(_closest_hubs(shared), bodies, like), bodies, like))
     apart = _between_groups(shared, connected_components(links), bodies, like)
     links = links.union(scratch.keep(_similar(apart, bodies, like)))
 
