@@ -8,6 +8,7 @@ recomputation, and a step that is no longer needed can be removed at once.
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ class Scratch:
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
     def free_shuffles(self) -> None:
-        """Let Spark delete shuffle files of finished steps now; it does so when their plans are garbage."""
-        gc.collect()
-        self.spark._jvm.System.gc()
+        """Let Spark delete the shuffle files of finished steps now.
+
+        It does so once their plans are garbage: the first collection frees the plans, the second what these held.
+        """
+        for _ in range(2):
+            gc.collect()
+            self.spark._jvm.System.gc()
+            time.sleep(0.5)
