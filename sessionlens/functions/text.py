@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Characters that Java's String.trim strips from both ends: every code point up to U+0020.
-_EDGE_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_EDGE_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
 # Bytes 0x80-0xFF as ISO-8859-1 characters, and the Windows-1251 characters they stand for.
 # The target side is built from Python's standard cp1251 codec; byte 0x98 has no character

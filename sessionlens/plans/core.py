@@ -94,8 +94,3 @@ def session_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.parse_error_report(sessions(spark, tables_dir))
-
-
-def quick_link_total(daily: DataFrame) -> DataFrame:
-    """One row: the number of quick-search links, the sum of the daily counts."""
-    return daily.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))

@@ -18,6 +18,7 @@ from ..operators import reports, tables
 from ..operators.parse import ERROR_KINDS, build_sessions, parse_records
 from ..sources.log_files import (current_deliveries, frame_records, read_log_files, spread_small_input)
 from .common import fresh_output_dir, table_path
+from ..scratch import finished_folders
 from .store import SessionStore, session_counts
 
 
@@ -153,8 +154,9 @@ def backfill_daily_opens(spark: SparkSession, tables_dir: str, out_dir: str | No
                          first_day: str = "2020-03-01", last_day: str = "2020-03-31") -> DataFrame:
     """Recompute daily quick-search opens for [first_day, last_day] and replace only those days.
 
-    The published table is partitioned by day; dynamic partition overwrite rewrites exactly the
-    days present in the recomputed range and leaves every other day as it was.
+    The published table is partitioned by day; dynamic partition overwrite rewrites the days of the range and leaves
+    every other day as it was. Each day of the range also gets a row with ``n`` 0 and no document, so that a day which
+    has lost its last open is replaced too; readers of the table skip rows with ``n`` 0.
     """
     out = _out(spark, out_dir, "backfill_daily_opens")
     target = os.path.join(out, "daily_quick_opens")
@@ -162,9 +164,12 @@ def backfill_daily_opens(spark: SparkSession, tables_dir: str, out_dir: str | No
     sessions = build_sessions(parse_records(frame_records(spread_small_input(
         current_deliveries(read_log_files(spark, table_path(tables_dir, "log_files")))))))
     daily = reports.daily_quick_opens(sessions).filter(F.col("day").between(F.lit(lo), F.lit(hi)))
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"), F.lit(None).cast("string").alias("doc_id"),
+                                 F.lit(0).cast("bigint").alias("n"))
+    (daily.select("day", "doc_id", "n").union(days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
-    return spark.read.parquet(target).filter(F.col("day").between(F.lit(lo), F.lit(hi))).select("day", "doc_id", "n")
+    return (spark.read.parquet(target).filter(F.col("day").between(F.lit(lo), F.lit(hi)) & (F.col("n") > 0))
+            .select("day", "doc_id", "n"))
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -181,28 +186,26 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     files = read_log_files(spark, table_path(tables_dir, "log_files"))
     runs = 0
 
-    def after(m) -> F.Column:
-        ts = F.lit(m["landed_at"]).cast("timestamp_ntz")
-        return (F.col("landed_at") > ts) | ((F.col("landed_at") == ts) & (F.col("file_id") > F.lit(m["file_id"])))
+    # The landing time is kept as text: it is a wall-clock time, which no session or process time zone may shift.
+    place = F.struct(F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), F.col("file_id").cast("bigint").alias("file_id"))
+
+    def last(of: DataFrame) -> tuple[str, int] | None:
+        m = of.agg(F.max(place).alias("m")).select(F.col("m.landed_at").cast("string"), "m.file_id").first()
+        return None if m[0] is None else tuple(m)
+
+    def after(mark: tuple[str, int]) -> F.Column:
+        return place > F.struct(F.lit(mark[0]).cast("timestamp_ntz").alias("landed_at"), F.lit(mark[1]).cast("bigint").alias("file_id"))
 
     while max_runs is None or runs < max_runs:
-        try:
-            mark = spark.read.parquet(progress).agg(F.max(F.struct("landed_at", "file_id")).alias("m")).first()["m"]
-        except Exception:
-            mark = None
-        todo = files.select("landed_at", "file_id")
-        if mark is not None:
-            todo = todo.filter(after(mark))
-        edge = todo.orderBy("landed_at", "file_id").limit(batch_rows).agg(
-            F.max(F.struct("landed_at", "file_id")).alias("m")).first()["m"]
+        marks = finished_folders(spark, progress)
+        mark = last(spark.read.parquet(*[os.path.join(progress, m) for m in marks])) if marks else None
+        todo = files if mark is None else files.filter(after(mark))
+        edge = last(todo.select("landed_at", "file_id").orderBy("landed_at", "file_id").limit(batch_rows))
         if edge is None:
             break
-        batch = files.filter(~after(edge))
-        if mark is not None:
-            batch = batch.filter(after(mark))
-        store.merge(batch)
-        spark.createDataFrame([(edge["landed_at"], edge["file_id"])], "landed_at timestamp_ntz, file_id bigint") \
-            .write.mode("append").parquet(progress)
+        store.merge(todo.filter(~after(edge)))
+        spark.createDataFrame([edge], "landed_at string, file_id bigint").write.mode("overwrite").parquet(
+            os.path.join(progress, f"{len(marks):09d}"))
         runs += 1
     return store.summary()
 

@@ -22,6 +22,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root`` that a write has completed, sorted; none if ``root`` does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return []
+    names = [f.getPath().getName() for f in store.listStatus(path) if f.isDirectory()]
+    return sorted(n for n in names if store.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS")))
+
+
 class Scratch:
     """A new folder for the steps of one job. Only folders made by this object are ever removed."""
 

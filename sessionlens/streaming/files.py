@@ -13,15 +13,15 @@ import os
 
 from pyspark.sql import SparkSession
 
-from ..plans.store import DEFAULT_BUCKETS, SessionStore
+from ..plans.store import SessionStore
 from ..sources.log_files import LOG_FILES_SCHEMA
 from ..sources.streams import read_table_stream
 
 
-def run_file_stream(spark: SparkSession, files_path: str, root: str, buckets: int = DEFAULT_BUCKETS,
+def run_file_stream(spark: SparkSession, files_path: str, root: str,
                     max_files_per_trigger: int | None = None) -> SessionStore:
     """Take every available delivery file, merge batch by batch, and return the store."""
-    store = SessionStore(spark, root, buckets)
+    store = SessionStore(spark, root)
     query = (read_table_stream(spark, files_path, LOG_FILES_SCHEMA, max_files_per_trigger).writeStream
              .foreachBatch(lambda batch, _batch_id: store.merge(batch))
              .option("checkpointLocation", os.path.join(root, "_stream"))

@@ -6,7 +6,11 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from sessionlens.plans import core, jobs
+from sessionlens.plans.store import SessionStore
+from sessionlens.sources.log_files import read_log_files
 from tests.log_model import sessions_of
 
 
@@ -28,6 +32,47 @@ def test_incremental_ingest_resumes(spark, tables, scratch):
     assert _rows(resumed) == _rows(whole)
 
 
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/Moscow"])
+def test_incremental_ingest_ends_in_any_time_zone(spark, tables, scratch, zone):
+    want = _rows(jobs.ingest_sessions(spark, tables, os.path.join(scratch, "whole")).select("path", "session_no"))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = _rows(jobs.incremental_ingest(spark, tables, os.path.join(scratch, "inc"), 700, max_runs=9).select("path", "session_no"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark, tables, scratch):
+    files = read_log_files(spark, os.path.join(tables, "log_files.parquet"))
+    store = SessionStore(spark, scratch, compact_after=1)
+    store.merge(files.filter("file_id % 2 = 0"))
+    before = _rows(store.summary())
+    fail = F.raise_error(F.lit("stopped on purpose")).cast("string")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        store.merge(files.withColumn("server", F.when(F.col("file_id") % 50 == 1, fail).otherwise(F.col("server"))))
+    assert _rows(store.summary()) == before
+    store.merge(files)
+    whole = SessionStore(spark, os.path.join(scratch, "whole"))
+    whole.merge(files)
+    assert _rows(store.summary()) == _rows(whole.summary())
+
+
+def test_backfill_drops_a_day_that_lost_its_opens(spark, scratch):
+    def deliver(name, rows):
+        path = os.path.join(scratch, name)
+        spark.createDataFrame([(i, "landing/a.log", "srch-01", t, c.encode()) for i, t, c in rows],
+                              "file_id bigint, path string, server string, landed_at string, content binary").withColumn(
+            "landed_at", F.col("landed_at").cast("timestamp_ntz")).write.parquet(os.path.join(path, "log_files.parquet"))
+        return path
+
+    session = "SESSION_START 05.03.2020_10:00:00\nQS 05.03.2020_10:01:00 {a}\n1 D_1\n"  # made up for the test
+    first = (1, "2020-03-06 00:00:00", session + "DOC_OPEN 05.03.2020_10:02:00 1 D_1\n")
+    out = os.path.join(scratch, "published")
+    assert jobs.backfill_daily_opens(spark, deliver("one", [first]), out).count() == 1
+    assert jobs.backfill_daily_opens(spark, deliver("two", [first, (2, "2020-03-07 00:00:00", session)]), out).count() == 0
+
+
 def test_upsert_keeps_newest_delivery(spark, tables, scratch):
     got = {r.path: r for r in jobs.upsert_sessions_by_path(spark, tables, os.path.join(scratch, "up")).collect()}
     files = pq.read_table(os.path.join(tables, "log_files.parquet")).to_pylist()
@@ -58,5 +103,5 @@ def test_backfill_replaces_only_its_days(spark, tables, scratch):
     daily = core.daily_quick_opens(spark, tables)
     assert _rows(march) == _rows(daily.filter("day BETWEEN '2020-03-01' AND '2020-03-31'"))
     assert _rows(april) == _rows(daily.filter("day BETWEEN '2020-04-01' AND '2020-04-30'"))
-    table = spark.read.parquet(os.path.join(out, "daily_quick_opens")).select("day", "doc_id", "n")
+    table = spark.read.parquet(os.path.join(out, "daily_quick_opens")).filter("n > 0").select("day", "doc_id", "n")
     assert _rows(table) == _rows(daily.filter("day BETWEEN '2020-03-01' AND '2020-04-30'"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from sessionlens.operators import co_open
+from sessionlens.operators.components import connected_components
 from sessionlens.operators.parse import build_sessions, parse_records
 from sessionlens.sources.log_files import read_session_logs
 
@@ -59,10 +60,18 @@ def test_components(nested):
             parent[max(ra, rb)] = min(ra, rb)
     want = sorted((d, find(d)) for d in parent)
     pairs = co_open.co_open_counts(co_open.session_doc_incidence(nested), 3, chunk_size=2)
-    got = co_open.connected_components(pairs.selectExpr("doc_a AS src", "doc_b AS dst")).collect()
+    got = connected_components(pairs.selectExpr("doc_a AS src", "doc_b AS dst")).collect()
     assert sorted(map(tuple, got)) == want
 
 
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(3_000).selectExpr("id AS src", "id + 1 AS dst")
+    odd = spark.createDataFrame([(9_000, 9_000), (None, 5), (9_002, 9_001), (9_001, 9_002)], "src bigint, dst bigint")
+    got = dict(map(tuple, connected_components(chain.union(odd)).collect()))
+    assert got == dict.fromkeys(range(3_001), 0) | {9_001: 9_001, 9_002: 9_001}
+    assert connected_components(odd.limit(0)).count() == 0
+
+
 def test_pagerank(nested):
     rows = nested.select("doc_opens").collect()
     nodes = sorted({o.doc_id for r in rows for o in r.doc_opens})

@@ -67,7 +67,7 @@ def test_file_stream_upserts_by_path(spark, data_dir, scratch):
     chunks = _split_table(src, os.path.join(scratch, "files"), ["landed_at"], 3)
     for table, path in reversed(chunks):
         pq.write_table(table, path)
-    store = run_file_stream(spark, os.path.join(scratch, "files"), os.path.join(scratch, "out"), buckets=4,
+    store = run_file_stream(spark, os.path.join(scratch, "files"), os.path.join(scratch, "out"),
                             max_files_per_trigger=1)
     from sessionlens.plans.jobs import ingest_sessions
     batch = ingest_sessions(spark, os.path.join(data_dir, "odd"), os.path.join(scratch, "batch"))
