@@ -10,8 +10,8 @@ about 18 windows. Equal windows have equal anchors, wherever they are, so
 * only where several different units share an anchor, which happens at the edges of repeated passages, are single windows
   compared.
 
-Each step is a shuffle by hash, and no step gathers the places of one passage: a task sees its rows sorted and keeps one
-of them. Long texts are cut into pieces that overlap by 49 bytes, so each window lies in one piece.
+Each step is a shuffle by hash, and no step gathers the places of one passage: a piece of text sends what it repeats once,
+and a task sees its rows sorted and keeps one of them. Long texts are cut into pieces that overlap by 49 bytes, so each window lies in one piece.
 
 Defined results: null texts are empty; texts under 50 bytes and rows without an id are left whole; rows with the same id do
 not count as earlier than each other; passages never cross documents.
@@ -34,6 +34,7 @@ from .words import mixed, utf8
 ANCHOR = 16
 PIECE = 1 << 20
 _BASE = 0xD1342543DE82EF95
+_SECOND = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=1)
@@ -64,7 +65,9 @@ def units(piece: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     eight = np.empty(n - 7, np.uint64)
     for i in range(min(8, n - 7)):
         eight[i::8] = np.frombuffer(raw, "<u8", count=(n - i) // 8, offset=i)
-    hashed = mixed(eight[:-8] * np.uint64(_BASE) ^ mixed(eight[8:]))
+    hashed = eight[:-8] * np.uint64(_BASE) + eight[8:] * _SECOND
+    hashed ^= hashed >> np.uint64(32)
+    hashed *= _SECOND  # only the choice of anchors rests on this hash, so it may be a quick one
     places = np.arange(len(hashed), dtype=np.uint64) & np.uint64(63)
     least = hashed & ~np.uint64(63) | places
     span, reach = length - ANCHOR + 1, 1
@@ -90,6 +93,8 @@ def _unit_rows(length: int) -> Callable:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for _, piece in _pieces(text.as_py(), length):
                     anchor, content, _, _ = units(piece, length)
+                    content, first = np.unique(content, return_index=True)
+                    anchor = anchor[first]
                     out.append((anchor, content, np.full(len(anchor), doc, np.int64)))
                     size += len(anchor)
                 if size > 200_000:
@@ -150,8 +155,9 @@ def _window_rows(length: int) -> Callable:
                 for _, piece in _pieces(text.as_py(), length):
                     _, content, first, end = units(piece, length)
                     at = _ranges(*(v[np.isin(content.view(np.int64), wanted)] for v in (first, end)))
-                    out.append((_between(_hash_sums(piece), at, at + length), np.full(len(at), doc, np.int64)))
-                    size += len(at)
+                    window = np.unique(_between(_hash_sums(piece), at, at + length))
+                    out.append((window, np.full(len(window), doc, np.int64)))
+                    size += len(window)
                 if size > 200_000:
                     yield _columns(out, ["window", "doc"])
                     out, size = [], 0
