@@ -2,8 +2,8 @@
 
 Each micro-batch of ``log_files`` rows is merged into a :class:`~sessionlens.plans.store.SessionStore`,
 which keeps for every path the sessions of its newest delivery (latest ``landed_at``, then the
-larger ``file_id``) whatever order deliveries arrive in, and rewrites only the buckets the batch
-touches. The merge is idempotent, so a batch that Spark re-runs after a failure changes nothing,
+larger ``file_id``) whatever order deliveries arrive in, and writes only the batch's own sessions.
+The merge is idempotent, so a batch that Spark re-runs after a failure changes nothing,
 and the stream's checkpoint makes a restarted query take only files it has not committed.
 """
 

@@ -5,11 +5,9 @@ Line-level, without session context: a feed line counts when, trimmed, it starts
 ``dd.MM.yyyy_HH:mm:ss`` time and it was received at most two hours after it was logged. Copies of
 a line (equal ``feed_offset``) count once.
 
-The copies are dropped by Spark's streaming deduplication with a two-hour watermark on
-``logged_at``: a copy received more than two hours after its line was logged fails the lateness
-test anyway, so the deduplication state never needs to outlive the watermark and stays bounded.
-Each micro-batch adds its per-window counts as a delta partition named by the batch id
-(overwritten if the batch is re-run); the table is the sum of the deltas.
+Each micro-batch stores the lines that count, as three narrow columns, in a folder of its own; readers
+count the distinct ones. So the result depends neither on the order in which files arrive nor on how long
+after each other the copies of a line do.
 """
 
 from __future__ import annotations
@@ -18,11 +16,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import java_trim, whitespace_tokens
 from ..functions.timestamps import parse_padded_time
 from ..sources.log_feed import LOG_FEED_SCHEMA
-from ..sources.streams import as_instant, read_table_stream
+from ..sources.streams import read_table_stream
+from .versions import VersionedTable
 
 MAX_DELAY = "2 hours"
 WINDOW = "1 hour"
@@ -72,31 +72,21 @@ def timed_open_lines(feed: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
                     & (F.col("received_at") <= F.col("logged_at") + F.expr(f"INTERVAL {max_delay}"))))
 
 
-def hourly_counts(opens: DataFrame, window: str = WINDOW) -> DataFrame:
-    """Opens per server and event-time window start."""
-    return (opens.groupBy("server", F.window("ts", window)["start"].alias("window_start"))
-            .agg(F.count("*").cast("bigint").alias("n")))
+def hourly_counts(opens: DataFrame) -> DataFrame:
+    """Distinct lines per server and window."""
+    return (opens.select("feed_offset", "server", "window_start").distinct()
+            .groupBy("server", "window_start").agg(F.count("*").cast("bigint").alias("n")))
 
 
-def run_hourly_opens(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
+def run_hourly_opens(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over all available feed files and return the current hourly table."""
-    deltas = os.path.join(root, "hourly_deltas")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        (hourly_counts(batch).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(deltas))
-
-    stream = (timed_open_lines(read_table_stream(spark, feed_path, LOG_FEED_SCHEMA))
-              .withColumn("logged_instant", as_instant(F.col("logged_at")))
-              .withWatermark("logged_instant", MAX_DELAY)
-              .dropDuplicatesWithinWatermark(["feed_offset"]))
-    query = (stream.writeStream.foreachBatch(apply)
+    opens = VersionedTable(spark, f"{root}/opens", T.StructType([
+        T.StructField("feed_offset", T.LongType()), T.StructField("server", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType())]))
+    stream = (timed_open_lines(read_table_stream(spark, feed_path, LOG_FEED_SCHEMA, max_files_per_trigger))
+              .select("feed_offset", "server", F.window("ts", WINDOW)["start"].alias("window_start")))
+    query = (stream.writeStream.foreachBatch(opens.add)
              .option("checkpointLocation", os.path.join(root, "_stream"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        table = spark.read.parquet(deltas)
-    except Exception:
-        return spark.createDataFrame([], "server string, window_start timestamp_ntz, n bigint")
-    return table.groupBy("server", "window_start").agg(F.sum("n").cast("bigint").alias("n"))
+    return hourly_counts(opens.read(opens.versions()))

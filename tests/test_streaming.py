@@ -4,10 +4,12 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.plans.store import session_counts
-from sessionlens.streaming.feed import REPORTS, feed_sessions, run_feed_stream
+from sessionlens.sources.log_feed import LOG_FEED_SCHEMA
+from sessionlens.streaming.feed import REPORTS, FeedSessionState, feed_sessions, run_feed_stream
 from sessionlens.streaming.files import run_file_stream
 from sessionlens.streaming.hourly import run_hourly_opens
 from tests.log_model import JAVA_WS, EDGE, strict_time
@@ -33,16 +35,65 @@ def test_feed_stream_resumes_and_revises(spark, data_dir, scratch):
     for table, path in chunks[:2]:
         pq.write_table(table, path)
     root = os.path.join(scratch, "out")
-    run_feed_stream(spark, os.path.join(scratch, "feed"), root, buckets=4, max_files_per_trigger=1)
+    run_feed_stream(spark, os.path.join(scratch, "feed"), root, max_files_per_trigger=1)
     table, path = chunks[2]
     pq.write_table(table, path)
-    state = run_feed_stream(spark, os.path.join(scratch, "feed"), root, buckets=4, max_files_per_trigger=1)
+    state = run_feed_stream(spark, os.path.join(scratch, "feed"), root, max_files_per_trigger=1)
 
     nested = feed_sessions(spark.read.parquet(src))
     assert _rows(state.sessions()) == _rows(session_counts(nested))
-    assert _rows(state.report("parse_errors")) == _rows(REPORTS["parse_errors"][0](nested))
-    assert _rows(state.report("card_mentions").filter("n != 0")) == _rows(REPORTS["card_mentions"][0](nested))
-    assert _rows(state.daily()) == _rows(REPORTS["daily_quick_opens"][0](nested))
+    assert _rows(state.report("parse_errors")) == _rows(REPORTS["parse_errors"](nested))
+    assert _rows(state.report("card_mentions")) == _rows(REPORTS["card_mentions"](nested))
+    assert _rows(state.report("daily_quick_opens")) == _rows(REPORTS["daily_quick_opens"](nested))
+
+
+def _write_feed(spark, folder, rows):
+    """Add one file of made-up feed rows: (offset, line_no, line, hour logged, hour received)."""
+    at = lambda hour: dt.datetime(2020, 2, 1) + dt.timedelta(hours=hour)
+    made = [{"feed_offset": o, "server": "s1", "file_name": "f", "line_no": n, "line": line, "logged_at": at(a), "received_at": at(b)}
+            for o, n, line, a, b in rows]
+    spark.createDataFrame(made, LOG_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_feed_header_after_its_opens_moves_them_to_their_day(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    _write_feed(spark, feed, [(3, 3, "QS {a}", 0, 0), (4, 4, "77 LAW_1", 0, 0), (5, 5, "DOC_OPEN 77 LAW_1", 0, 0)])
+    assert _rows(run_feed_stream(spark, feed, root).report("daily_quick_opens")) == [(None, "LAW_1", 1)]
+    _write_feed(spark, feed, [(1, 1, "SESSION_START 01.02.2020_10:00:00", 0, 1)])
+    state = run_feed_stream(spark, feed, root)
+    assert _rows(state.report("daily_quick_opens")) == [(dt.date(2020, 2, 1), "LAW_1", 1)]
+    state.process(spark.read.schema(LOG_FEED_SCHEMA).parquet(feed), 0)  # a batch that is run again
+    assert _rows(state.report("daily_quick_opens")) == [(dt.date(2020, 2, 1), "LAW_1", 1)]
+
+
+def test_interrupted_feed_batch_does_not_count(spark, scratch, monkeypatch):
+    feed = os.path.join(scratch, "feed")
+    _write_feed(spark, feed, [(1, 1, "SESSION_START 01.02.2020_10:00:00", 0, 0)])
+    state, rows = FeedSessionState(spark, os.path.join(scratch, "out")), spark.read.schema(LOG_FEED_SCHEMA).parquet(feed)
+    with monkeypatch.context() as m:
+        m.setattr(state.files, "add", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            state.process(rows, 0)
+    assert state.sessions().count() == 0
+    state.process(rows, 0)
+    assert state.sessions().count() == 1
+
+
+def test_empty_feed_has_nine_zero_error_counts(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    _write_feed(spark, feed, [])
+    got = run_feed_stream(spark, feed, os.path.join(scratch, "out")).report("parse_errors").collect()
+    assert len(got) == 9 and {r.n for r in got} == {0}
+
+
+def test_hourly_opens_in_any_file_order(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    line = "DOC_OPEN 01.02.2020_10:30:00 77 LAW_1"
+    _write_feed(spark, feed, [(1, 1, line, 40, 40)])
+    run_hourly_opens(spark, feed, root)
+    # Logged long before, one received exactly two hours late, one a second copy, one too late.
+    _write_feed(spark, feed, [(2, 2, line, 3, 5), (1, 1, line, 40, 41), (3, 3, line, 3, 6)])
+    assert _rows(run_hourly_opens(spark, feed, root)) == [("s1", dt.datetime(2020, 2, 1, 10), 2)]
 
 
 def test_feed_framing_matches_whole_text(spark):
