@@ -44,15 +44,15 @@ def ingest_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def batch_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The program's run: ingest once, write the reports, return one row per headline metric.
 
-    Side outputs under ``out_dir``: ``daily_opens_report`` (ordered, one file), ``card_mention_counts``
+    Side outputs under ``out_dir``: ``daily_opens_report`` (ordered over its files), ``card_mention_counts``
     and ``parse_error_report``. All reports read the written sessions table, so parsing runs once.
     """
     out = _out(spark, out_dir, "batch_report_run")
     sessions = spark.read.parquet(write_sessions(spark, tables_dir, out))
     daily = reports.daily_quick_opens(sessions)
     daily_path = os.path.join(out, "daily_opens_report")
-    # The report is ordered; one sorted file keeps that order for readers of the folder.
-    reports.daily_opens_report(daily).coalesce(1).write.mode("overwrite").parquet(daily_path)
+    # Each file holds a range of the order, and file names follow it.
+    reports.daily_opens_report(daily).write.mode("overwrite").parquet(daily_path)
     counts_path = os.path.join(out, "card_mention_counts")
     reports.card_mention_counts(reports.card_mentions(sessions)).write.mode("overwrite").parquet(counts_path)
     errors_path = os.path.join(out, "parse_error_report")
@@ -143,7 +143,8 @@ def publish_flat_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     counts = []
     for name, make in FLAT_TABLES.items():
         target = os.path.join(out, name)
-        make(sessions).withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(target)
+        # Few files per day; Spark splits days that are too large for one task.
+        make(sessions).withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(target)
         counts.append(spark.read.parquet(target).groupBy("day").agg(F.count("*").alias("n"))
                       .select(F.lit(name).alias("table"), "day", "n"))
     result = counts[0].unionByName(counts[1]).unionByName(counts[2])
