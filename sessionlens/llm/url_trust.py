@@ -1,16 +1,19 @@
-"""URL filter: explicit rules first, then trust and distrust spread over the host graph.
+"""URL filter: explicit rules first, then trust and distrust spread over the graph of sites.
 
 A rule names a host and a path prefix; it covers the host and its subdomains, and the longest fitting rule
-decides. Hosts that no rule reaches are judged by their links. Trust is a personalised PageRank from allowed
-hosts along links: whom they link to is likely good. Distrust runs against the links from blocked hosts: who
-links to them is likely bad. A host also counts as linked, both ways, with the domain it is a part of if
-that occurs as well. A host is blocked when its distrust reaches a threshold and exceeds its trust.
-
-The graph holds one row per pair of hosts, however many pages link them; each round is one join and one
+decides. Pages that no rule reaches are judged by links. The nodes of the graph are areas: a path prefix that a
+rule sets apart on a host, or the rest of the host. So a rule for a path speaks for links from and to that path,
+and never for the other pages of the host. Trust is a personalised PageRank from allowed areas along links: whom
+they link to is likely good. Distrust runs against the links from blocked areas: who links to them is likely bad.
+Links inside a host are navigation and do not count. A host, without the paths set apart, also counts as linked,
+both ways, with the domain it is a part of if that occurs as well. An area is blocked when its distrust reaches a
+threshold and exceeds its trust.
+
+The graph holds one row per pair of areas, however many pages link them; each round is one join and one
 aggregation, and ends up in a shared scratch table. Only column expressions are used.
 
 Defined results: a null url or one without ``://`` has an empty host and path, fits no rule and is allowed, as is
-any host without evidence. Repeated rows are judged alike.
+any area without evidence. Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from ..scratch import Scratch
 #: (verdict, rule); a rule is a host, a slash, and the rest of a path prefix.
 Rules = tuple[tuple[str, str], ...]
 
-LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]++)"""
+LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?(//[^/?#"'\s<>][^?#"'\s<>]*+)"""
 
 
 def _lower(text: Column) -> Column:
@@ -58,22 +61,31 @@ def fitting_rule(host: Column, path: Column, rules: Rules) -> Column:
     return choice if choice is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Distinct links between different hosts (``src``, ``dst``): from pages, and between a host and its parent."""
-    linked = (pages.select(host_of(F.col(url_col)).alias("src"),
-                           F.explode(F.array_distinct(F.regexp_extract_all(html_col, F.lit(LINK), F.lit(1)))).alias("dst"))
-              .select("src", _lower(F.col("dst")).alias("dst")))
-    hosts = pages.select(host_of(F.col(url_col)).alias("host")).distinct().filter("host != ''")
+def area_of(host: Column, path: Column, rules: Rules) -> Column:
+    """The host and the path prefix of the fitting rule; just ``host/`` if no rule sets the path apart."""
+    rule = fitting_rule(host, F.when(path == "", "/").otherwise(path), rules)["rule"]
+    return F.concat(host, F.lit("/"), F.coalesce(F.regexp_extract(rule, r"^[^/]*/(.*)$", 1), F.lit("")))
+
+
+def area_links(pages: DataFrame, rules: Rules, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Distinct links between areas of different hosts (``src``, ``dst``): from pages, and between a host and its parent."""
+    host, to = host_of(F.col(url_col)), F.concat(F.lit(":"), F.col("link"))
+    linked = (pages.select(host.alias("host"), area_of(host, path_of(F.col(url_col)), rules).alias("src"),
+                           F.explode(F.array_distinct(F.regexp_extract_all(html_col, F.lit(LINK), F.lit(1)))).alias("link"))
+              .select("host", "src", host_of(to).alias("to_host"), path_of(to).alias("to_path"))
+              .filter("host != '' and host != to_host")
+              .select("src", area_of(F.col("to_host"), F.col("to_path"), rules).alias("dst")))
+    hosts = pages.select(host.alias("host")).distinct().filter("host != ''")
     parents = hosts.select("host", F.regexp_extract("host", r"^[^.]*\.(.*)$", 1).alias("parent"))
-    part_of = parents.join(hosts.select(F.col("host").alias("parent")), "parent").select("host", "parent")
-    both = part_of.union(part_of.select("parent", "host"))
-    return linked.union(both).filter("src != '' and dst != '' and src != dst").distinct()
+    part_of = (parents.join(hosts.select(F.col("host").alias("parent")), "parent")
+               .select(F.concat("host", F.lit("/")).alias("src"), F.concat("parent", F.lit("/")).alias("dst")))
+    return linked.union(part_of).union(part_of.select("dst", "src")).distinct()
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, tolerance: float = 1e-3) -> DataFrame:
-    """Trust and distrust per host (``host``, ``trust``, ``distrust``).
+    """Trust and distrust per area (``area``, ``trust``, ``distrust``).
 
-    ``seeds`` has ``host``, ``trust`` and ``distrust`` (shares from 0 to 1) for every host. ``damping`` is how much of
+    ``seeds`` has ``area``, ``trust`` and ``distrust`` (from 0 to 1) for every area with pages. ``damping`` is how much of
     a score is passed on. Rounds go on until no score changes by more than ``tolerance``; the change shrinks by
     ``damping`` each time, so their number depends on these two settings and not on the graph.
     """
@@ -81,35 +93,36 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, tolerance:
     ways = links.select("src", "dst", F.lit("trust").alias("kind")).union(links.select("dst", "src", F.lit("distrust")))
     degree = ways.groupBy("src", "kind").agg(F.count("*").alias("n"))
     ways = scratch.keep(ways.join(degree, ["src", "kind"]).select("src", "dst", "kind", (damping / F.col("n")).alias("share")))
-    start = scratch.keep(seeds.select("host", F.explode(F.map_from_arrays(
+    start = scratch.keep(seeds.select("area", F.explode(F.map_from_arrays(
         F.array(F.lit("trust"), F.lit("distrust")), F.array("trust", "distrust"))).alias("kind", "seed")).filter("seed > 0"))
-    now = start.select("host", "kind", ((1 - damping) * F.col("seed")).alias("score"))
+    now = start.select("area", "kind", ((1 - damping) * F.col("seed")).alias("score"))
     base, change = now, 1.0 - damping
     while change > tolerance and not ways.isEmpty():
-        passed = (now.join(ways, (now["host"] == ways["src"]) & (now["kind"] == ways["kind"]))
-                  .select(F.col("dst").alias("host"), ways["kind"], (F.col("score") * F.col("share")).alias("score")))
-        new = scratch.keep(base.union(passed).groupBy("host", "kind").agg(F.sum("score").alias("score")))
+        passed = (now.join(ways, (now["area"] == ways["src"]) & (now["kind"] == ways["kind"]))
+                  .select(F.col("dst").alias("area"), ways["kind"], (F.col("score") * F.col("share")).alias("score")))
+        new = scratch.keep(base.union(passed).groupBy("area", "kind").agg(F.sum("score").alias("score")))
         scratch.drop(now)
         now, change = new, change * damping
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return now.groupBy("host").agg(of("trust"), of("distrust"))
+    return now.groupBy("area").agg(of("trust"), of("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: Rules, min_distrust: float = 0.05, id_col: str = "page_id", url_col: str = "url",
                html_col: str = "html") -> DataFrame:
     """Host, path, fitting rule and verdict (``allow`` or ``block``) of every page.
 
-    Also returns the host's ``trust`` and ``distrust``. A host is a seed by the shares of its pages that rules allow
-    and block.
+    Also returns the ``trust`` and ``distrust`` of the page's area. Areas that a rule allows or blocks are the seeds;
+    any other area has only what reaches it over links.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
     ruled = (pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-             .withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)))
-    share = lambda verdict: F.avg(F.when(F.col("found.verdict") == verdict, 1.0).otherwise(0.0))
-    seeds = ruled.filter("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    scores = spread(seeds, host_links(pages, url_col, html_col))
+             .withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
+             .withColumn("area", area_of(F.col("host"), F.col("path"), rules)))
+    seed = lambda verdict: F.max(F.when(F.col("found.verdict") == verdict, 1.0).otherwise(0.0))
+    seeds = ruled.filter("host != ''").groupBy("area").agg(seed("allow").alias("trust"), seed("block").alias("distrust"))
+    scores = spread(seeds, area_links(pages, rules, url_col, html_col))
     blocked = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    return (ruled.join(scores, "host", "left")
+    return (ruled.join(scores, "area", "left")
             .select(id_col, "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
                     F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust")))

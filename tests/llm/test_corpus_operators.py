@@ -86,3 +86,13 @@ def test_urls_by_rules_and_links(spark):
     assert got == {1: ("www.bad.org", "/a", "bad.org/", "block"), 2: ("bad.org", "/ok/1", "bad.org/ok/", "allow"),
                    3: ("good.org", "/", "good.org/", "allow"), 4: ("liked.net", "", None, "allow"), 5: ("fan.net", "", None, "block"),
                    6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("notbad.org", "/", None, "allow")}
+
+
+def test_a_path_rule_speaks_only_for_its_path(spark):
+    rules, link = (("block", "mixed.org/de/"),), '<a href="http://mixed.org/{}">'
+    rows = [(i, f"http://mixed.org/de/{i}", "") for i in range(9)]
+    rows += [(10, "http://mixed.org/en/", link.format("de/1")), (11, "http://www.mixed.org/", ""),
+             (12, "http://fan.net/", link.format("de/1?x")), (13, "http://reader.net/", link.format("en/"))]
+    got = {r.page_id: r.verdict for r in
+           url_trust.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, html string"), rules).collect()}
+    assert got == dict.fromkeys([*range(9), 12], "block") | dict.fromkeys([10, 11, 13], "allow")
