@@ -1,14 +1,14 @@
 """License scans: find licence notices and headers inside documents, also altered ones.
 
-Each text is cut into overlapping windows of shingles (five bare words). MinHash values of a window
+Each text is cut into overlapping windows of shingles (five bare words, or all words of a shorter template). MinHash values of a window
 are looked up among those of the templates; a shared value makes the pair a candidate, and the exact
 share of the template's shingles found in the window decides. Windows are as long as two templates and
 start every template length, so a notice lies whole in one of them. A notice that holds 80 % of a template
 then has Jaccard similarity 0.36 or more with its window, and with ``BANDS`` bands of one value each
 it is retrieved with probability ``1 - (1 - 0.36) ** BANDS``, over 0.9999.
 
-Defined results: null, empty and very short texts have no notice. A template shorter than a shingle is
-one shingle of all its words and is not found inside longer text, so templates need five words.
+Defined results: null and empty texts have no notice. A template of fewer than five words is one shingle of
+its own length and is found only unaltered.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 _NOTICE = {"license": (T.StringType(), pa.string()), "template": (T.IntegerType(), pa.int32()),
@@ -52,21 +53,23 @@ _NOTICE = {"license": (T.StringType(), pa.string()), "template": (T.IntegerType(
 
 
 class TemplateIndex:
-    """MinHash values of the templates, grouped by template length (in doubling steps)."""
+    """MinHash values of the templates, grouped by words in a shingle and template length (in doubling steps)."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in templates]
-        self.shingles = [np.unique(windows(hashes(bare_words(text)), SHINGLE)) for _, text in templates]
+        words = [hashes(bare_words(text)) for _, text in templates]
+        self.shingles = [np.unique(windows(own, SHINGLE)) for own in words]
         self.seeds = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
-        self.classes: dict[int, list[int]] = {}
+        self.classes: dict[int, dict[int, list[int]]] = {}
         for number, own in enumerate(self.shingles):
             if len(own):
-                self.classes.setdefault(1 << (len(own) - 1).bit_length(), []).append(number)
+                lengths = self.classes.setdefault(min(SHINGLE, len(words[number])), {})
+                lengths.setdefault(1 << (len(own) - 1).bit_length(), []).append(number)
 
-    def candidates(self, found: np.ndarray) -> set[tuple[int, int, int]]:
-        """(template, first, end) of windows of ``found`` that share a MinHash value with a template."""
+    def candidates(self, found: np.ndarray, size: int) -> set[tuple[int, int, int]]:
+        """(template, first, end) of windows of ``found``, shingles of ``size`` words, that share a MinHash value with a template."""
         out = set()
-        for length, numbers in self.classes.items():
+        for length, numbers in self.classes[size].items():
             starts = np.arange(0, len(found), length)
             for seed in self.seeds:
                 cells = np.minimum.reduceat(found * seed, starts)
@@ -82,17 +85,18 @@ def find_notices(index: TemplateIndex, texts: list[str | None], min_containment:
     out: list[list[dict]] = [[] for _ in texts]
     for first, portion in in_portions(texts):
         words, starts, _ = joined_hashes(portion)
-        found = windows(words, SHINGLE)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for number, begin, end in index.candidates(found):
-            places = begin + np.flatnonzero(np.isin(found[begin:end], index.shingles[number]))
-            owner = np.searchsorted(starts, places, "right") - 1
-            for text in np.unique(owner).tolist():
-                own = places[owner == text]
-                share = len(np.unique(found[own])) / len(index.shingles[number])
-                if share >= min_containment:
-                    key = (text, number)
-                    best[key] = max(best.get(key, (0.0, 0)), (share, -int(own[0] - starts[text])))
+        for size in index.classes:
+            found = windows(words, size)
+            for number, begin, end in index.candidates(found, size):
+                places = begin + np.flatnonzero(np.isin(found[begin:end], index.shingles[number]))
+                owner = np.searchsorted(starts, places, "right") - 1
+                for text in np.unique(owner).tolist():
+                    own = places[owner == text]
+                    share = len(np.unique(found[own])) / len(index.shingles[number])
+                    if share >= min_containment:
+                        key = (text, number)
+                        best[key] = max(best.get(key, (0.0, 0)), (share, -int(own[0] - starts[text])))
         for (text, number), (share, at) in sorted(best.items()):
             out[first + text].append({"license": index.names[number], "template": number, "containment": share, "first_word": -at})
     return out

@@ -47,6 +47,14 @@ def test_altered_license_notices(spark):
     assert found == {(0, "MIT"), (1, "Apache-2.0")}
 
 
+def test_license_notices_under_five_words():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    texts = ["All rights reserved.", "foo " * 50 + "ALL RIGHTS, reserved" + " bar" * 9, "all rights", "reserved", "all rights are reserved", *ODD_TEXTS]
+    found = [[(n["license"], n["first_word"]) for n in notices] for notices in license_scan.find_notices(index, texts, 0.8)]
+    name = "LicenseRef-All-Rights-Reserved"
+    assert found == [[(name, 0)], [(name, 50)], *[[]] * (3 + len(ODD_TEXTS))]
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
