@@ -8,7 +8,8 @@ they first occur, so reading a letter is one table lookup and most words fail af
 An entry is a whole word, or a stem that a family of words begins with. A word's evidence is the
 share of training texts with that entry that are toxic; for misspelled words the share is measured
 apart, so an entry one letter away from ordinary words adds little. A match inside quotation marks
-or next to a reporting word counts less than one aimed at the reader. The matches of a text combine
+or next to a reporting word counts less than one aimed at the reader. Such uses are left out when the
+shares are measured, so a term that clean texts only quote keeps its full weight elsewhere. The matches of a text combine
 as independent causes.
 
 Defined results: null and empty texts, and texts without a match, score the floor ``BASE_SCORE``.
@@ -17,7 +18,6 @@ Repeated rows get equal scores. Without usable labels the lexicon is empty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -31,8 +31,11 @@ from .words import hashes
 BASE_SCORE = 0.01
 MIN_FUZZY_LENGTH = 5
 CONTEXT_WORDS = 4
+#: As many toxic texts found make up for one false alarm.
+CLEAN_COST = 5
 QUOTED, AIMED = 0.45, 1.1
 QUOTES = "\"“”„«»‘’"
+_QUOTE_SET = frozenset(QUOTES)
 REPORTING = frozenset("called calls calling said says saying quoted quote quotes term word words slur wrote".split())
 READER = frozenset("you your you're youre yourself u ur".split())
 EDGES = ".,;:!?()[]{}<>'`*_-|/\\%&#$~^+=" + QUOTES
@@ -110,29 +113,41 @@ class FuzzyLexicon:
         return hit if hit and (best is None or hit[1] < best[1]) else best
 
 
-def _around(text: str, start: int, end: int) -> float:
-    """Weight of a match by its context: quoted or reported speech counts less, address more."""
-    before, after = text[max(0, start - 60):start], text[end:end + 60]
-    near = [w.strip(EDGES) for w in before.split()[-CONTEXT_WORDS:] + after.split()[:CONTEXT_WORDS]]
-    if (any(q in before[-2:] for q in QUOTES) and any(q in after[:3] for q in QUOTES)) or REPORTING.intersection(near):
-        return QUOTED
-    return AIMED if READER.intersection(near) else 1.0
+def _reported(tokens: list[str], words: list[str]) -> set[int]:
+    """Places of words that are quoted, in up to ``CONTEXT_WORDS`` words at once, or stand near a reporting word."""
+    found: set[int] = set()
+    opened = None
+    for i, (token, word) in enumerate(zip(tokens, words)):
+        if word in REPORTING:
+            found.update(range(i - CONTEXT_WORDS, i + CONTEXT_WORDS + 1))
+        if not _QUOTE_SET.isdisjoint(token):
+            at = token.find(word)
+            before, after = token[:at], token[at + len(word):]
+            if not word:
+                before, after = ("", token) if opened is not None else (token, "")
+            if not _QUOTE_SET.isdisjoint(before):
+                opened = i
+            if not _QUOTE_SET.isdisjoint(after):
+                if opened is not None and i - opened <= CONTEXT_WORDS + 1:
+                    found.update(range(opened, i + 1))
+                opened = None
+    return found
 
 
 def score_text(lexicon: FuzzyLexicon, text: str | None) -> float:
     """Probability that a whole text is toxic."""
-    lower = (text or "").lower()
-    clean = 1 - BASE_SCORE
+    tokens = (text or "").lower().split()
+    words = [w.strip(EDGES) for w in tokens]
+    hits = {word: hit for word in set(words) if (hit := lexicon.match(word))}
     found: dict[int, float] = {}
-    for word in set(lower.split()):
-        hit = lexicon.match(word.strip(EDGES))
-        if hit is None:
-            continue
-        number, errors = hit
-        chance = lexicon.entries[number][3 if errors else 2]
-        if chance > found.get(number, 0):
-            weight = max(_around(lower, m.start(), m.end()) for m in re.finditer(re.escape(word), lower))
-            found[number] = max(found.get(number, 0), min(0.999, chance * weight))
+    reported = _reported(tokens, words) if hits else ()
+    for i, word in enumerate(words if hits else ()):
+        if word in hits:
+            number, errors = hits[word]
+            near = words[max(0, i - CONTEXT_WORDS):i + CONTEXT_WORDS + 1]
+            weight = QUOTED if i in reported else 1.0 if READER.isdisjoint(near) else AIMED
+            found[number] = max(found.get(number, 0), min(0.999, lexicon.entries[number][3 if errors else 2] * weight))
+    clean = 1 - BASE_SCORE
     for chance in found.values():
         clean *= 1 - chance
     return 1 - clean
@@ -159,15 +174,18 @@ _WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("tox
 
 
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text and distinct word, with a 64-bit set of the words seen before it."""
+    """One row per text and distinct word that it uses unquoted, with a 64-bit set of the words seen before it."""
     for batch in batches:
         words, toxic, contexts = [], [], []
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            read = [w.strip(EDGES) for w in (text or "").lower().split()]
+            tokens = (text or "").lower().split()
+            read = [w.strip(EDGES) for w in tokens]
+            reported = _reported(tokens, read)
             seen: dict[str, int] = {}
             bits = (hashes([w.encode("utf-8", "replace") for w in read]) % 64).tolist()
-            for before, word in zip([0, *bits], read):
-                seen[word] = seen.get(word, 0) | 1 << before
+            for i, (before, word) in enumerate(zip([0, *bits], read)):
+                if i not in reported:
+                    seen[word] = seen.get(word, 0) | 1 << before
             words += seen
             contexts += seen.values()
             toxic += [label] * len(seen)
@@ -178,15 +196,15 @@ def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 16_000, max_entries: int = 2_000,
-                  min_support: int = 6, max_clean_share: float = 0.02, id_col: str = "doc_id",
+                  min_support: int = 6, id_col: str = "doc_id",
                   text_col: str = "text") -> list[Entry]:
-    """Words and stems that labelled toxic texts have and clean ones lack.
+    """Words and stems that labelled toxic texts use more than clean ones, with their measured toxic shares.
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1). Of them, the ``max_texts`` with the smallest
     hashed ids are used; with that bound the sample is small enough to broadcast. An entry
     needs ``min_support`` toxic texts, as many different words before it (copies of one text
-    repeat their contexts and so add no support), and at most ``max_clean_share`` clean texts per
-    toxic one. Of a chain of stems with nearly the same support the longest stays.
+    repeat their contexts and so add no support), and more than ``CLEAN_COST`` toxic texts for each clean one.
+    Quoted uses do not count. Of a chain of stems with nearly the same gain the longest stays.
     """
     sample = (labels.filter(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("bigint").alias("toxic"))
@@ -201,8 +219,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 16_000, m
                  .groupBy("word").agg(*sums).withColumn("stem", F.lit(True)))
         found = (words.withColumn("stem", F.lit(False)).unionByName(stems)
                  .filter((F.col("toxic") >= min_support) & (F.bit_count("contexts") >= min_support)
-                         & (F.col("clean") <= max_clean_share * F.col("toxic")))
-                 .orderBy(F.desc("toxic"), "word", "stem").limit(4 * max_entries).collect())
+                         & (F.col("toxic") > CLEAN_COST * F.col("clean")))
+                 .orderBy(F.desc(F.col("toxic") - CLEAN_COST * F.col("clean")), "word", "stem").limit(4 * max_entries).collect())
         chosen = _longest(found)[:max_entries]
         fuzzy = _fuzzy_shares(words, [(w, stem, 0.0, 0.0) for w, stem, _, _ in chosen])
     finally:
@@ -211,18 +229,22 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 16_000, m
 
 
 def _longest(found: list) -> list[tuple[str, bool, int, int]]:
-    """Entries without those that a kept entry covers or that a longer one with like support replaces."""
+    """Entries without those that a kept entry covers or that a longer one with like gain replaces.
+
+    The gain is the number of toxic texts less ``CLEAN_COST`` for each clean one.
+    """
+    gain = lambda counts: counts[0] - CLEAN_COST * counts[1]
     support = {(r["word"], r["stem"]): (r["toxic"], r["clean"]) for r in found}
     kept: dict[tuple[str, bool], tuple[int, int]] = {}
     for word, stem in sorted(support, key=lambda e: (-len(e[0]), e[1])):
         toxic, clean = support[word, stem]
         below = [e for e in kept if stem and e[0].startswith(word) and e != (word, stem)]
-        if any(kept[e][0] >= 0.9 * toxic for e in below):
+        if any(gain(kept[e]) >= 0.9 * gain((toxic, clean)) for e in below):
             continue
         for e in below:
             del kept[e]
         kept[word, stem] = (toxic, clean)
-    return sorted(((w, s, t, c) for (w, s), (t, c) in kept.items()), key=lambda e: (-e[2], e[0]))
+    return sorted(((w, s, t, c) for (w, s), (t, c) in kept.items()), key=lambda e: (-gain(e[2:]), e[0]))
 
 
 def _fuzzy_shares(words: DataFrame, entries: list[Entry]) -> dict[int, float]:

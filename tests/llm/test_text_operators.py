@@ -106,6 +106,19 @@ def test_lexicon_generalizes_to_unseen_texts(spark):
     assert toxicity.learn_lexicon(table, labels.limit(0)) == []
 
 
+def test_terms_that_clean_texts_quote_stay_in_the_lexicon(spark):
+    rnd = random.Random(6)  # all words are made up for the test
+    vocabulary = ["".join(rnd.choices("aeinrst", k=5)) for _ in range(400)]
+    use = ["vilword", '"vilword"', "plain", "“such vilword”"]
+    texts = [" ".join([*rnd.choices(vocabulary, k=20), use[i % 4], *rnd.choices(vocabulary, k=20)]) for i in range(240)]
+    texts[1] = texts[1].replace('"', "")
+    table = docs(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id bigint, toxic int")
+    entries = toxicity.learn_lexicon(table, labels)
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(table, entries).collect()}
+    assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(120, 240))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
