@@ -2,10 +2,10 @@
 
 Each text is cut into overlapping windows of shingles (five bare words, or all words of a shorter template). MinHash values of a window
 are looked up among those of the templates; a shared value makes the pair a candidate, and the exact
-share of the template's shingles found in the window decides. Windows are as long as two templates and
-start every template length, so a notice lies whole in one of them. A notice that holds 80 % of a template
-then has Jaccard similarity 0.36 or more with its window, and with ``BANDS`` bands of one value each
-it is retrieved with probability ``1 - (1 - 0.36) ** BANDS``, over 0.9999.
+share of the template's shingles found in the window decides. Template lengths are rounded up to powers of
+two; windows are twice as long and start every such length, so a notice lies whole in one of them. The number
+of MinHash values follows from the template that fills its windows least: a notice that holds just the asked
+share of it is missed with a probability of about ``MISSED`` at most.
 
 Defined results: null and empty texts have no notice. A template of fewer than five words is one shingle of
 its own length and is found only unaltered.
@@ -13,6 +13,7 @@ its own length and is found only unaltered.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from .words import bare_words, hashes, in_portions, joined_hashes, mixed, windows
 
 SHINGLE = 5
-BANDS = 24
+MISSED = 1e-4
 
 #: Short notices and the opening sentences of common licences, by SPDX identifier.
 TEMPLATES: tuple[tuple[str, str], ...] = (
@@ -55,23 +56,33 @@ _NOTICE = {"license": (T.StringType(), pa.string()), "template": (T.IntegerType(
 class TemplateIndex:
     """MinHash values of the templates, grouped by words in a shingle and template length (in doubling steps)."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...]):
+    def __init__(self, templates: tuple[tuple[str, str], ...], min_containment: float = 0.8):
         self.names = [name for name, _ in templates]
         words = [hashes(bare_words(text)) for _, text in templates]
         self.shingles = [np.unique(windows(own, SHINGLE)) for own in words]
-        self.seeds = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
         self.classes: dict[int, dict[int, list[int]]] = {}
         for number, own in enumerate(self.shingles):
             if len(own):
                 lengths = self.classes.setdefault(min(SHINGLE, len(words[number])), {})
                 lengths.setdefault(1 << (len(own) - 1).bit_length(), []).append(number)
 
+        self.seeds = {(size, length): self._seeds(length, numbers, min_containment)
+                      for size, lengths in self.classes.items() for length, numbers in lengths.items()}
+
+    def _seeds(self, length: int, numbers: list[int], min_containment: float) -> np.ndarray:
+        """One seed for each MinHash value that the templates of one length class need."""
+        similarity = 1.0
+        for own in (len(self.shingles[number]) for number in numbers):
+            shared = min(own, max(1, math.ceil(min_containment * own - 1e-9)))
+            similarity = min(similarity, shared / (2 * length + own - shared))
+        return mixed(np.arange(1, math.ceil(math.log(MISSED) / math.log1p(-similarity)) + 1, dtype=np.uint64)) | np.uint64(1)
+
     def candidates(self, found: np.ndarray, size: int) -> set[tuple[int, int, int]]:
         """(template, first, end) of windows of ``found``, shingles of ``size`` words, that share a MinHash value with a template."""
         out = set()
         for length, numbers in self.classes[size].items():
             starts = np.arange(0, len(found), length)
-            for seed in self.seeds:
+            for seed in self.seeds[size, length]:
                 cells = np.minimum.reduceat(found * seed, starts)
                 value = np.minimum(cells, np.append(cells[1:], cells[-1]))
                 for number in numbers:
@@ -109,7 +120,7 @@ def notices_column(templates: tuple[tuple[str, str], ...] = TEMPLATES, min_conta
 
     def apply(texts: pa.Array) -> pa.Array:
         if not made:
-            made.append(TemplateIndex(templates))
+            made.append(TemplateIndex(templates, min_containment))
         return pa.array(find_notices(made[0], texts.to_pylist(), min_containment),
                         pa.list_(pa.struct([(name, kinds[1]) for name, kinds in _NOTICE.items()])))
 

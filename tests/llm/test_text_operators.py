@@ -55,6 +55,15 @@ def test_license_notices_under_five_words():
     assert found == [[(name, 0)], [(name, 50)], *[[]] * (3 + len(ODD_TEXTS))]
 
 
+def test_shortened_license_notices_are_retrieved():
+    rnd = random.Random(7)
+    some = lambda n: [f"w{rnd.getrandbits(40)}" for _ in range(n)]
+    templates = [some(21) for _ in range(400)]
+    texts = [" ".join(some(80) + words[:18] + some(rnd.randint(60, 99))) for words in templates for _ in range(15)]
+    index = license_scan.TemplateIndex(tuple(("made up", " ".join(words)) for words in templates))
+    assert sum(map(bool, license_scan.find_notices(index, texts, 0.8))) >= len(texts) - 3
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
