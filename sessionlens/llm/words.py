@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -68,6 +70,14 @@ def in_portions(texts: list[str | None], max_chars: int = 2_000_000) -> Iterator
         yield start, texts[start:]
 
 
+def portions(rows: pa.RecordBatch, text_col: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows with about ``max_bytes`` of text each, so that only these become Python objects at a time."""
+    sizes = pc.fill_null(pc.binary_length(rows.column(text_col)), 0).to_numpy(zero_copy_only=False)
+    number = np.cumsum(sizes) // max_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+    return (rows.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
 def joined_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bare-word hashes of several texts in one array, with the start and end of each text in it.
 
