@@ -41,9 +41,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each text, their number, and the text that they decode to."""
-    words = vocabulary()
-    return bpe.decode(bpe.encode(docs, words), words).withColumn("n_tokens", F.size("ids"))
+    """Add the token ids of each text, the text that they decode to, and their number."""
+    return bpe.encode_and_decode(docs, vocabulary())
 
 
 STAGES = [

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .words import by_portions
+
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_PIECE = 4096
 
@@ -122,7 +124,7 @@ def _column(docs: DataFrame, vocabulary: str, kind: T.DataType, arrow: pa.DataTy
 
     def apply(batch: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        return pa.array([convert(codec, value) for value in batch.to_pylist()], arrow)
+        return by_portions(batch, arrow, lambda values: [convert(codec, value) for value in values])
 
     return F.arrow_udf(apply, kind)
 
@@ -146,6 +148,23 @@ def decode(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str
     return docs.withColumn(text_col, udf(F.col(ids_col)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the token ids of every whole text, the text they decode to, and their number.
+
+    The new columns are ``ids``, ``decoded`` and ``n_tokens``; columns of these names are replaced. Each text passes through
+    Python once.
+    """
+    def both(codec: Codec, text: str | None) -> dict:
+        ids = codec.encode(text or "")
+        return {"ids": np.array(ids, np.int32), "decoded": codec.decode(ids)}
+
+    kinds = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    udf = _column(docs, vocabulary, kinds, pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]), both)
+    kept = [name for name in docs.columns if name not in ("ids", "decoded", "n_tokens")]
+    tokens = docs.select(F.struct(*kept).alias("row"), udf(F.col(text_col)).alias("tokens"))
+    return tokens.select("row.*", "tokens.*", F.size("tokens.ids").alias("n_tokens"))
+
+
 def _digests(codec: Codec, text: str | None) -> dict:
     ids = codec.encode(text or "")
     return {"n_tokens": len(ids), "ids_sha256": hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import bare_words, hashes, in_portions, joined_hashes, windows
+from .words import bare_words, by_portions, hashes, in_portions, joined_hashes, windows
 
 _LEAK = {"item_id": (T.LongType(), pa.int64()), "coverage": (T.DoubleType(), pa.float64()),
          "n_matched": (T.IntegerType(), pa.int32()), "n_tiles": (T.IntegerType(), pa.int32())}
@@ -121,8 +121,8 @@ def _block_column(items: list[tuple[int | None, str | None]], min_match: int, mi
     def apply(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(ItemIndex(items, min_match))
-        return pa.array(_leaks_of(made[0], texts.to_pylist(), min_coverage),
-                        pa.list_(pa.struct([(name, kinds[1]) for name, kinds in _LEAK.items()])))
+        return by_portions(texts, pa.list_(pa.struct([(name, kinds[1]) for name, kinds in _LEAK.items()])),
+                           lambda part: _leaks_of(made[0], part, min_coverage))
 
     return F.arrow_udf(apply, _LEAKS)
 

@@ -332,11 +332,10 @@ def group_near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col:
 
 def one_per_group(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near copies, that with the smallest id, and every row without words; all columns stay."""
-    key, text_hash = F.coalesce(F.col(id_col).cast("bigint"), F.lit(SMALLEST_ID)), F.xxhash64(text_col)
+    key, text_hash = F.coalesce(F.col(id_col).cast("bigint"), F.lit(SMALLEST_ID)).alias("key"), F.col("text_hash")
     groups = group_near_copies(docs, like, id_col, text_col).filter("group is not null")
-    first = (groups.groupBy("group").agg(F.min(F.struct(F.coalesce(F.col(id_col).cast("bigint"), F.lit(SMALLEST_ID)).alias("_key"),
-                                                        F.col("text_hash").alias("_hash"))).alias("row")).select("row.*"))
+    first = groups.groupBy("group").agg(F.min(F.struct(key, text_hash)).alias("first")).select("first.*")
     has_words = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    kept = (docs.filter(has_words).withColumns({"_key": key, "_hash": text_hash}).join(first, ["_key", "_hash"], "left_semi")
-            .dropDuplicates(["_key", "_hash"]).drop("_key", "_hash"))
+    rows = docs.filter(has_words).select(key, F.xxhash64(text_col).alias("text_hash"), F.struct("*").alias("row"))
+    kept = rows.join(first, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")
     return kept.unionByName(docs.filter(~has_words))

@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import hashes
+from .words import by_portions, hashes, portions
 
 BASE_SCORE = 0.01
 MIN_FUZZY_LENGTH = 5
+#: The automaton starts anew beyond so many states, which bounds its memory.
+MAX_STATES = 20_000
 CONTEXT_WORDS = 4
 #: As many toxic texts found make up for one false alarm.
 CLEAN_COST = 5
@@ -60,6 +62,10 @@ class FuzzyLexicon:
                     self._children.append({})
                 node = self._children[node][char]
             (self._stem if is_stem else self._whole)[node] = number
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no states but the first; those that words need are made anew."""
         self._states: list[frozenset] = []
         self._numbers: dict[frozenset, int] = {}
         self._next: list[dict[str, int]] = []
@@ -98,6 +104,8 @@ class FuzzyLexicon:
 
     def match(self, word: str) -> tuple[int, int] | None:
         """(entry number, errors) of the closest entry that ``word`` is or begins with; else None."""
+        if len(self._states) > MAX_STATES:
+            self._forget()
         state, best = self._start, None
         for char in word:
             new = self._next[state].get(char)
@@ -164,7 +172,7 @@ def scorer(entries: list[Entry]) -> Callable:
 
     def apply(texts: pa.Array) -> pa.Array:
         lexicon = _lexicon(fixed)
-        return pa.array([score_text(lexicon, t) for t in texts.to_pylist()], pa.float64())
+        return by_portions(texts, pa.float64(), lambda part: [score_text(lexicon, text) for text in part])
 
     return F.arrow_udf(apply, T.DoubleType())
 
@@ -175,7 +183,7 @@ _WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("tox
 
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text and distinct word that it uses unquoted, with a 64-bit set of the words seen before it."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in portions(whole, "text")):
         words, toxic, contexts = [], [], []
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             tokens = (text or "").lower().split()

@@ -6,7 +6,7 @@ A word is a longest run of characters other than the ASCII white space ``\\x20``
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,12 +70,23 @@ def in_portions(texts: list[str | None], max_chars: int = 2_000_000) -> Iterator
         yield start, texts[start:]
 
 
+def _cuts(texts: pa.Array, max_bytes: int) -> list[tuple[int, int]]:
+    """Start and number of successive rows that hold about ``max_bytes`` together."""
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    number = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)) // max_bytes
+    edges = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+    return [(start, end - start) for start, end in zip(edges, edges[1:]) if end > start]
+
+
 def portions(rows: pa.RecordBatch, text_col: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """A batch in runs of rows with about ``max_bytes`` of text each, so that only these become Python objects at a time."""
-    sizes = pc.fill_null(pc.binary_length(rows.column(text_col)), 0).to_numpy(zero_copy_only=False)
-    number = np.cumsum(sizes) // max_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
-    return (rows.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+    return (rows.slice(*cut) for cut in _cuts(rows.column(text_col), max_bytes))
+
+
+def by_portions(texts: pa.Array, kind: pa.DataType, convert: Callable[[list], list], max_bytes: int = 2_000_000) -> pa.Array:
+    """``convert`` applied to a column in runs of about ``max_bytes`` (or list items), with the results as one array."""
+    done = [pa.array(convert(texts.slice(*cut).to_pylist()), kind) for cut in _cuts(texts, max_bytes)]
+    return pa.concat_arrays(done) if done else pa.array([], kind)
 
 
 def joined_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
