@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import by_portions
+from .words import by_portions, portions
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_PIECE = 4096
@@ -154,15 +154,20 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text")
     The new columns are ``ids``, ``decoded`` and ``n_tokens``; columns of these names are replaced. Each text passes through
     Python once.
     """
-    def both(codec: Codec, text: str | None) -> dict:
-        ids = codec.encode(text or "")
-        return {"ids": np.array(ids, np.int32), "decoded": codec.decode(ids)}
-
-    kinds = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
-    udf = _column(docs, vocabulary, kinds, pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]), both)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kept = [name for name in docs.columns if name not in ("ids", "decoded", "n_tokens")]
-    tokens = docs.select(F.struct(*kept).alias("row"), udf(F.col(text_col)).alias("tokens"))
-    return tokens.select("row.*", "tokens.*", F.size("tokens.ids").alias("n_tokens"))
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType()), T.StructField("n_tokens", T.IntegerType())]
+    schema = T.StructType([*docs.select(kept).schema, *added])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared.value)
+        for part in (part for batch in batches for part in portions(batch, text_col)):
+            ids = [np.array(codec.encode(text or ""), np.int32) for text in part.column(text_col).to_pylist()]
+            decoded = pa.array((codec.decode(found.tolist()) for found in ids), pa.string())
+            yield pa.RecordBatch.from_arrays([*part.select(kept).columns, pa.array(ids, pa.list_(pa.int32())), decoded,
+                                              pa.array(map(len, ids), pa.int32())], names=schema.names)
+
+    return docs.mapInArrow(rows, schema)
 
 
 def _digests(codec: Codec, text: str | None) -> dict:

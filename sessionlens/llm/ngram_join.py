@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from ..operators.components import connected_components
 from ..scratch import Scratch
-from .words import hashes, in_portions, mixed, utf8, windows
+from .words import by_portions, hashes, mixed, portions, utf8, windows
 
 SMALLEST_ID = -(1 << 63)
 TRIED_MEMBERS = 8
@@ -123,11 +123,12 @@ def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, like: Similarit
 
 def _shingled(docs: DataFrame, like: Similarity) -> DataFrame:
     """doc_id, text_hash, n_shingles and set_id (null for empty sets) of every row."""
+    def named(text: str | None) -> dict:
+        found = shingle_set(text, like.words)
+        return {"n_shingles": len(found), "set_id": set_id(found) if len(found) else None}
+
     def sets(texts: pa.Array) -> pa.Array:
-        found = [shingle_set(t, like.words) for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays(
-            [pa.array([len(s) for s in found], pa.int64()), pa.array([set_id(s) if len(s) else None for s in found], pa.int64())],
-            ["n_shingles", "set_id"])
+        return by_portions(texts, pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64())]), lambda part: [named(text) for text in part])
 
     kind = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(sets, kind)(F.col("text")).alias("s"))
@@ -138,7 +139,7 @@ def _signed(like: Similarity) -> Callable:
     """A row for each signature of each set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in in_portions(batch.column(0).to_pylist()):
+            for texts in (part.column(0).to_pylist() for part in portions(batch, "text")):
                 sets = [s for s in (shingle_set(t, like.words) for t in texts) if len(s)]
                 signed = [signatures(s, like) for s in sets]
                 if signed:
@@ -178,7 +179,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sketches(like: Similarity) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in in_portions(batch.column(0).to_pylist()):
+            for texts in (part.column(0).to_pylist() for part in portions(batch, "text")):
                 sets = [shingle_set(t, like.words) for t in texts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
