@@ -5,9 +5,10 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Characters that Java's String.trim strips from both ends: every code point up to U+0020.
 _EDGE_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
@@ -49,9 +50,13 @@ def whitespace_tokens(s: Column, limit: int = -1) -> Column:
     return F.split(s, "\\s+", limit)
 
 
+def _normalized(query: str | None) -> str | None:
+    return None if query is None else " ".join(unicodedata.normalize("NFKC", query).lower().split())
+
+
 @F.pandas_udf(StringType())
 def _normalize_query_batch(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else " ".join(unicodedata.normalize("NFKC", v).lower().split()))
+    return s.map(_normalized)
 
 
 def normalize_query(q: Column) -> Column:
@@ -66,3 +71,9 @@ def normalize_query(q: Column) -> Column:
 def canonical_doc_id(v: Column) -> Column:
     """Trim a card value and replace Cyrillic look-alike letters by their Latin twins."""
     return F.translate(java_trim(v), LOOKALIKE_CYRILLIC, LOOKALIKE_LATIN)
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def normalize_query_lists(queries: pa.Array) -> pa.Array:
+    """:func:`normalize_query` for every text of an array column, which keeps the order within the row."""
+    return pa.array([None if row is None else list(map(_normalized, row)) for row in queries.to_pylist()], pa.list_(pa.string()))

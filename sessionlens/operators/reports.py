@@ -45,11 +45,11 @@ def card_mention_total(counts: DataFrame) -> DataFrame:
     return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
-def quick_links(sessions: DataFrame) -> DataFrame:
-    """Every (quick search, linked open) pair with the open's day (null for a null imputed time)."""
-    q = unnest(sessions, (), "quick_searches", "explode", ("q",))
-    return unnest(q, (), "q.doc_opens", "explode", ("o",)).select(
-        F.to_date("o.ts").alias("day"), F.col("o.doc_id").alias("doc_id"))
+def quick_links(sessions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every (quick search, linked open) pair with the open's day (null for a null imputed time) and the ``keep`` columns."""
+    q = unnest(sessions, keep, "quick_searches", "explode", ("q",))
+    return unnest(q, keep, "q.doc_opens", "explode", ("o",)).select(
+        *keep, F.to_date("o.ts").alias("day"), F.col("o.doc_id").alias("doc_id"))
 
 
 def daily_quick_opens(sessions: DataFrame) -> DataFrame:

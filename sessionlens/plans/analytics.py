@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics as A
-from ..operators import reports, tables
-from ..operators.parse import parse_records
-from ..sources.log_files import current_deliveries, frame_records, read_log_files, read_session_logs
+from ..operators import audit, reports, showings, tables, wording
+from ..operators.parse import build_sessions, parse_records
+from ..scratch import Scratch
+from ..sources.log_files import current_deliveries, frame_records, read_log_files, read_session_logs, spread_small_input
 from ..sources.log_feed import read_log_feed
 from .common import parsed_records, sessions, table_path
 
@@ -166,3 +167,41 @@ def feed_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_deliveries(read_log_files(spark, table_path(tables_dir, "log_files")))
+
+
+def query_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each quick-search query the more frequent query that is one typing slip away."""
+    counts = Scratch(spark, "query-counts").keep(wording.query_counts(sessions(spark, tables_dir)))
+    return wording.spelling_suggestions(counts)
+
+
+def query_reformulations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How users reword a quick search that led to no open, and how often the new wording led to one."""
+    return wording.reformulations(sessions(spark, tables_dir))
+
+
+def doc_opens_over_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opens of each document in result lists, compared with what its positions usually get."""
+    return showings.opens_over_expected(Scratch(spark, "showings").keep(showings.showing_counts(sessions(spark, tables_dir))))
+
+
+def log_line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The role that parsing gave to every log line, counted per server."""
+    return audit.line_roles(parsed_records(spark, tables_dir))
+
+
+def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes between successive events within sessions, per server."""
+    return audit.session_gaps(sessions(spark, tables_dir))
+
+
+def daily_opens_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's count of quick-search opens grew or was revised as log files landed."""
+    files = read_log_files(spark, table_path(tables_dir, "log_files"))
+    delivered = build_sessions(parse_records(frame_records(spread_small_input(files))))
+    return audit.daily_opens_completeness(delivered, audit.delivery_periods(files))
+
+
+def feed_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which log files of the live feed lack lines or their session end."""
+    return audit.feed_file_completeness(read_log_feed(spark, table_path(tables_dir, "log_feed")))
