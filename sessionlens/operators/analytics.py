@@ -29,16 +29,11 @@ def search_links(sessions: DataFrame) -> DataFrame:
     Columns: path, session_no, kind, event_no, search_ts, results, open_event_no, open_ts,
     open_imputed, doc_id.
     """
-    def one(col: str, kind: str) -> DataFrame:
-        s = unnest(sessions, SESSION_KEY, col).select(
-            *SESSION_KEY, F.lit(kind).alias("kind"), "event_no", F.col("ts").alias("search_ts"), "results",
-            "doc_opens")
-        return unnest(s, (*SESSION_KEY, "kind", "event_no", "search_ts", "results"), "doc_opens", "explode",
-                      ("o",)).select(
-            *SESSION_KEY, "kind", "event_no", "search_ts", "results", F.col("o.event_no").alias("open_event_no"),
-            F.col("o.ts").alias("open_ts"), F.col("o.ts_imputed").alias("open_imputed"),
-            F.col("o.doc_id").alias("doc_id"))
-    return one("quick_searches", "quick").unionByName(one("card_searches", "card"))
+    searches = tables.all_searches(sessions).withColumnRenamed("ts", "search_ts")
+    key = (*SESSION_KEY, "kind", "event_no", "search_ts", "results")
+    return unnest(searches, key, "doc_opens", "explode", ("o",)).select(
+        *key, F.col("o.event_no").alias("open_event_no"), F.col("o.ts").alias("open_ts"), F.col("o.ts_imputed").alias("open_imputed"),
+        F.col("o.doc_id").alias("doc_id"))
 
 
 def orphan_opens(sessions: DataFrame) -> DataFrame:
@@ -71,11 +66,7 @@ def open_result_rank(sessions: DataFrame) -> DataFrame:
 
 def all_searches(sessions: DataFrame) -> DataFrame:
     """Searches of both kinds: path, session_no, kind, event_no, ts, search_id, results, n_links."""
-    def one(col: str, kind: str) -> DataFrame:
-        return unnest(sessions, SESSION_KEY, col).select(
-            *SESSION_KEY, F.lit(kind).alias("kind"), "event_no", "ts", "search_id", "results",
-            F.size("doc_opens").alias("n_links"))
-    return one("quick_searches", "quick").unionByName(one("card_searches", "card"))
+    return tables.all_searches(sessions).select(*SESSION_KEY, "kind", "event_no", "ts", "search_id", "results", F.size("doc_opens").alias("n_links"))
 
 
 def search_click_through(sessions: DataFrame) -> DataFrame:
@@ -96,10 +87,9 @@ def result_list_stats(sessions: DataFrame) -> DataFrame:
 
 def hourly_activity(sessions: DataFrame) -> DataFrame:
     """Searches and opens per hour of day (0-23), every hour present."""
-    q = tables.quick_searches(sessions).select(F.hour("ts").alias("hour"), F.lit("q").alias("k"))
-    c = tables.card_searches(sessions).select(F.hour("ts").alias("hour"), F.lit("c").alias("k"))
-    o = tables.doc_opens(sessions).select(F.hour("ts").alias("hour"), F.lit("o").alias("k"))
-    counts = (q.unionByName(c).unionByName(o).filter(F.col("hour").isNotNull())
+    hours_of = lambda events, kind: F.transform(events, lambda e: F.struct(F.hour(e["ts"]).alias("hour"), F.lit(kind).alias("k")))
+    events = F.concat(hours_of("quick_searches", "q"), hours_of("card_searches", "c"), hours_of("doc_opens", "o"))
+    counts = (unnest(sessions, (), events, present="hour")
               .groupBy("hour").agg(*[F.count(F.when(F.col("k") == k, 1)).alias(n)
                                      for k, n in (("q", "n_quick"), ("c", "n_card"), ("o", "n_opens"))]))
     hours = sessions.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))

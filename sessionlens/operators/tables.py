@@ -64,14 +64,19 @@ def card_params(sessions: DataFrame) -> DataFrame:
                   ("value_no", "value"))
 
 
+def all_searches(sessions: DataFrame, keep=SESSION_KEY) -> DataFrame:
+    """One row per search of either ``kind``: its event_no, ts, search_id, results and linked doc_opens.
+
+    Both kinds are joined inside the session's row and unnested together, so the logs are read and parsed once.
+    """
+    fields = ("event_no", "ts", "search_id", "results", "doc_opens")
+    of_kind = lambda column, kind: F.transform(column, lambda s: F.struct(F.lit(kind).alias("kind"), *[s[f].alias(f) for f in fields]))
+    return unnest(sessions, keep, F.concat(of_kind("quick_searches", "quick"), of_kind("card_searches", "card")), present="kind")
+
+
 def search_results(sessions: DataFrame) -> DataFrame:
     """One row per result document of either search kind, in result order."""
-    def one(col: str, kind: str) -> DataFrame:
-        s = unnest(sessions, SESSION_KEY, col).select(*SESSION_KEY, "event_no", F.lit(kind).alias("kind"),
-                                                          "search_id", "results")
-        return unnest(s, (*SESSION_KEY, "event_no", "kind", "search_id"), "results", "posexplode",
-                      ("result_no", "doc_id"))
-    return one("quick_searches", "quick").unionByName(one("card_searches", "card"))
+    return unnest(all_searches(sessions), (*SESSION_KEY, "event_no", "kind", "search_id"), "results", "posexplode", ("result_no", "doc_id"))
 
 
 def doc_opens(sessions: DataFrame) -> DataFrame:

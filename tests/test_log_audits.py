@@ -195,3 +195,17 @@ def test_archive_holds_every_session_once(spark, case, scratch):
     for changed in (read.filter("session_no > 0"), read.union(read.limit(1)), read.withColumn("path", read.path.substr(2, 99))):
         with pytest.raises(ValueError, match="lost, repeated or changed"):
             archive.check_same_records(read, changed)
+
+
+def test_hourly_activity(spark, case):
+    tables, model = case
+    want = [(hour, *(sum(e["ts"] is not None and e["ts"].hour == hour for *_, m in model for e in m[kind]) for kind in ("quick", "cards", "opens")))
+            for hour in range(24)]
+    assert sorted(map(tuple, analytics.hourly_activity(spark, tables).collect())) == want
+
+
+def test_both_search_kinds_are_parsed_in_one_scan(spark, case):
+    tables, _ = case
+    for query in (analytics.search_click_through, analytics.open_result_rank, analytics.result_list_stats, analytics.hourly_activity):
+        plan = query(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("posexplode") == 1, query.__name__
