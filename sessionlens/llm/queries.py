@@ -69,7 +69,9 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted properties, posterior quality and the decision to keep for every document."""
-    return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    judged = quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[name for name in judged.columns if name not in first])
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """WARC archives as a Spark data source named ``warc``, for reading and writing.
 
 Writing: each task writes its own files and rolls to a new one at ``max_file_bytes``. When all tasks have
-succeeded, a ``_files`` list names what they wrote, so files of lost or repeated attempts are never read.
+succeeded, a ``_files-`` list names what they wrote, so files of lost or repeated attempts are never read. Each append adds a
+list; an overwrite adds one that stands in for the lists before it, whose files stay until their owner deletes them.
 
-Reading: a partition is a file (folders without that list are read whole). Only a record's headers are parsed
-at first; the payload is skipped by seeking past it if the record is filtered out or the schema asked for
+Reading: a partition is a file. Folders without such lists are read whole, ``.warc.gz`` files included. Only a record's headers
+are parsed at first; the payload is skipped by seeking past it if the record is filtered out or the schema asked for
 has no ``payload``. Filters on text columns are taken over from Spark, which needs the session setting
 ``spark.sql.python.filterPushdown.enabled``; :func:`read_archives` turns it on.
 
 Records have these columns, all nullable: ``record_id``, ``record_type``, ``target_uri``, ``refers_to``,
 ``date``, ``payload_digest`` (hex SHA-1), ``payload_length`` (both of the full payload, also where a revisit record leaves
-it out) and ``payload``. A null payload of a response is written as an empty one. Header values lose line breaks.
+it out) and ``payload``: the body of an HTTP message, or the whole content of records of other types. A null payload of a response is written as an empty one. Header values lose line breaks.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import uuid
@@ -35,15 +37,23 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_ur
            "payload_length": "WARC-Payload-Length"}
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, date string, "
           "payload_digest string, payload_length bigint, payload binary")
-FILE_LIST = "_files"
+FILE_LIST = "_files-"
+#: Names that Spark has for stores which pyarrow calls otherwise.
+_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
 BATCH_BYTES = 8_000_000
 _IN_BRACKETS = ("record_id", "refers_to")
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
+    for ours, theirs in _SCHEMES.items():
+        path = theirs + path.removeprefix(ours) if path.startswith(ours) else path
     return fs.FileSystem.from_uri(path if ":/" in path else f"file://{path}")
 
 
+def _names(store: fs.FileSystem, root: str) -> list[str]:
+    return sorted(f.base_name for f in store.get_file_info(fs.FileSelector(root)) if f.is_file)
+
+
 def record_bytes(row: dict) -> bytes:
     """One record; a response carries the deflated payload as an HTTP message, a revisit none."""
     lines = ["WARC/1.1"]
@@ -89,8 +99,8 @@ class WrittenFiles(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, path: str, max_file_bytes: int):
-        self.path, self.max_file_bytes = path.rstrip("/"), max_file_bytes
+    def __init__(self, path: str, max_file_bytes: int, overwrite: bool):
+        self.path, self.max_file_bytes, self.overwrite = path.rstrip("/"), max_file_bytes, overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         store, root = _open(self.path)
@@ -115,8 +125,9 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFiles | None]) -> None:
         store, root = _open(self.path)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{FILE_LIST}") as out:
-            out.write(json.dumps(sorted(name for m in messages if m for name in m.names)).encode())
+        replaced = [name for name in _names(store, root) if name.startswith(FILE_LIST)] if self.overwrite else []
+        with store.open_output_stream(f"{root}/{FILE_LIST}{uuid.uuid4().hex}") as out:
+            out.write(json.dumps({"files": sorted(name for m in messages if m for name in m.names), "replaced": replaced}).encode())
 
     def abort(self, messages: list[WrittenFiles | None]) -> None:
         store, root = _open(self.path)
@@ -141,11 +152,11 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         store, root = _open(self.path)
-        if store.get_file_info(f"{root}/{FILE_LIST}").type == fs.FileType.File:
-            with store.open_input_stream(f"{root}/{FILE_LIST}") as listed:
-                return [InputPartition(name) for name in json.loads(listed.read())]
-        found = store.get_file_info(fs.FileSelector(root))
-        return [InputPartition(f.base_name) for f in found if f.is_file and f.base_name.endswith(".warc")]
+        names = _names(store, root)
+        lists = {name: json.loads(store.open_input_stream(f"{root}/{name}").read()) for name in names if name.startswith(FILE_LIST)}
+        replaced = {name for found in lists.values() for name in found["replaced"]}
+        written = [file for name, found in lists.items() if name not in replaced for file in found["files"]]
+        return [InputPartition(name) for name in (written if lists else names) if name.endswith((".warc", ".warc.gz"))]
 
     def _wanted(self, row: dict) -> bool:
         return all((value := row[column]) is not None
@@ -159,7 +170,8 @@ class WarcReader(DataSourceReader):
         kinds = {"payload": pa.binary(), "payload_length": pa.int64()}
         schema = pa.schema([(c, kinds.get(c, pa.string())) for c in self.columns])
         rows, size = [], 0
-        with io.BufferedReader(store.open_input_file(f"{root}/{partition.value}"), 1 << 20) as stream:
+        file = store.open_input_file(f"{root}/{partition.value}")
+        with io.BufferedReader(gzip.GzipFile(fileobj=file) if partition.value.endswith(".gz") else file, 1 << 20) as stream:
             while (fields := read_headers(stream)) is not None:
                 row = {column: fields.get(header.lower()) for column, header in HEADERS.items()}
                 for column in _IN_BRACKETS:
@@ -169,7 +181,9 @@ class WarcReader(DataSourceReader):
                 length = int(fields.get("content-length", 0))
                 wanted = self._wanted(row)
                 if wanted and "payload" in self.columns and row["record_type"] != "revisit":
-                    row["payload"] = decode_payload(stream.read(length))
+                    content = stream.read(length)
+                    is_http = fields.get("content-type", "").lower().startswith("application/http")
+                    row["payload"] = decode_payload(content) if is_http else content
                     size += len(row["payload"])
                 else:
                     stream.seek(length, io.SEEK_CUR)
@@ -197,7 +211,7 @@ class WarcDataSource(DataSource):
         return WarcReader(self.options["path"], schema)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"], int(self.options.get("max_file_bytes", 256 << 20)))
+        return WarcWriter(self.options["path"], int(self.options.get("max_file_bytes", 256 << 20)), overwrite)
 
 
 def page_records(pages: DataFrame, min_payload: int = 1000, id_col: str = "page_id", url_col: str = "url",
@@ -222,7 +236,7 @@ def page_records(pages: DataFrame, min_payload: int = 1000, id_col: str = "page_
     return rows.select(
         name(F.col("key")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"), F.when(revisit, name(F.col("keeper"))).alias("refers_to"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.col("digest").alias("payload_digest"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.col("digest").alias("payload_digest"),
         F.col("length").alias("payload_length"), F.when(~revisit, F.col("payload")).alias("payload"))
 
 

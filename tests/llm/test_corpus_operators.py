@@ -1,5 +1,6 @@
 """Corpus-wide operators against brute force on small made-up tables."""
 
+import gzip
 import hashlib
 import random
 from itertools import combinations
@@ -76,6 +77,32 @@ def test_archives_round_trip(spark):
     assert heads.count() == 4
 
 
+def test_archives_keep_what_was_appended_until_it_is_replaced(spark):
+    folder = f"{ngram_join.Scratch(spark, 'archive-test').root}/warc"
+    page = lambda n: warc.page_records(spark.createDataFrame([(n, "u", f"page {n}")], "page_id bigint, url string, html string"))
+    found = lambda: sorted(bytes(r.payload) for r in warc.read_archives(spark, folder).collect())
+    warc.write_archives(page(1), folder)
+    warc.write_archives(page(2), folder)
+    assert found() == [b"page 1", b"page 2"]
+    page(3).write.format("warc").mode("overwrite").save(folder)
+    assert found() == [b"page 3"]
+    warc.write_archives(page(4), folder)
+    assert found() == [b"page 3", b"page 4"]
+
+
+def test_compressed_archives_of_other_writers(spark, tmp_path):
+    # Two made-up records, one gzip member each, as web crawlers write them.
+    record = lambda kind, mime, body: (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Type: {mime}\r\n"
+                                       f"Content-Length: {len(body)}\r\n\r\n").encode() + body + b"\r\n\r\n"
+    members = [record("warcinfo", "application/warc-fields", b"software: none\r\n\r\n"),
+               record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\nhello"), record("resource", "text/plain", b"a\r\n\r\nb")]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [(r.record_type, bytes(r.payload)) for r in rows] == [
+        ("warcinfo", b"software: none\r\n\r\n"), ("response", b"hello"), ("resource", b"a\r\n\r\nb")]
+    assert warc.read_archives(spark, str(tmp_path), "record_id string").filter("record_id = 'urn:resource'").count() == 1
+
+
 def test_urls_by_rules_and_links(spark):
     rules = (("block", "bad.org/"), ("allow", "bad.org/ok/"), ("allow", "good.org/"))
     link = '<a href="https://{}/x">'
