@@ -58,6 +58,23 @@ def test_stopped_merge_leaves_the_table_as_it_was(spark, tables, scratch):
     assert _rows(store.summary()) == _rows(whole.summary())
 
 
+def test_versions_of_one_size_are_merged(spark, tables, scratch):
+    files = read_log_files(spark, os.path.join(tables, "log_files.parquet")).filter("file_id % 20 = 0")
+    store, seen = SessionStore(spark, scratch, compact_after=1), []
+    for batch in range(5):
+        store.merge(files.filter(F.col("file_id") % 100 == 20 * batch))
+        seen.append(store.versions())
+    assert seen == [[(0, 0)], [(0, 1)], [(0, 1), (2, 2)], [(0, 3)], [(0, 3), (4, 4)]]
+    whole = SessionStore(spark, os.path.join(scratch, "whole"))
+    whole.merge(files)
+    assert _rows(store.summary()) == _rows(whole.summary())
+
+
+def test_ingest_of_no_files_gives_no_sessions(spark, tables, scratch):
+    read_log_files(spark, os.path.join(tables, "log_files.parquet")).limit(0).write.parquet(os.path.join(scratch, "in", "log_files.parquet"))
+    assert jobs.incremental_ingest(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).collect() == []
+
+
 def test_backfill_drops_a_day_that_lost_its_opens(spark, scratch):
     def deliver(name, rows):
         path = os.path.join(scratch, name)
