@@ -24,13 +24,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import bare_words, by_portions, hashes, in_portions, joined_hashes, windows
+from .words import bare_words, by_portions, hashes, in_portions, joined_hashes, mixed, windows
 
 _LEAK = {"item_id": (T.LongType(), pa.int64()), "coverage": (T.DoubleType(), pa.float64()),
          "n_matched": (T.IntegerType(), pa.int32()), "n_tiles": (T.IntegerType(), pa.int32())}
 _LEAKS = T.ArrayType(T.StructType([T.StructField(name, kinds[0]) for name, kinds in _LEAK.items()]))
 
 
+NO_WINDOW = np.array([0, 1], np.uint64)  # what stands beside the outer windows of an item, and of a text
+
+
+class Edges:
+    """Places in the items where a window stands, by the window and by its neighbour on one side."""
+
+    def __init__(self, seeds: np.ndarray, beside: np.ndarray, item: np.ndarray, at: np.ndarray):
+        order = np.lexsort((beside, seeds))
+        self.seeds, self.item, self.at = seeds[order], item[order], at[order]
+        both = mixed(self.seeds + mixed(beside[order]))
+        self.both, self.first, self.count = np.unique(both, return_index=True, return_counts=True)
+
+    def where_runs_stop(self, found: np.ndarray, beside: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rows of item, diagonal and place in the text, sorted, for equal windows whose neighbours differ.
+
+        Places with equal windows lie together, and among them those with equal neighbours, which are passed over as a
+        whole. So the work depends on the runs and not on their lengths.
+        """
+        low, high = np.searchsorted(self.seeds, found, "left"), np.searchsorted(self.seeds, found, "right")
+        both = mixed(found + mixed(beside))
+        same = np.minimum(np.searchsorted(self.both, both), len(self.both) - 1)
+        alike = self.both[same] == both
+        skip_from = np.where(alike, self.first[same], high)
+        skip_to = np.where(alike, self.first[same] + self.count[same], high)
+        starts, sizes = np.concatenate([low, skip_to]), np.concatenate([skip_from - low, high - skip_to])
+        hit = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        text_at = np.repeat(np.concatenate([at, at]), sizes)
+        rows = np.stack([self.item[hit], text_at - self.at[hit], text_at])
+        return rows[:, np.lexsort(rows[::-1])]
+
+
 class ItemIndex:
     """The benchmark items of one block and the hashes of their word windows."""
 
@@ -38,12 +69,14 @@ class ItemIndex:
         self.ids = [i for i, _ in items]
         self.words = [hashes(bare_words(text)) for _, text in items]
         self.min_match = min_match
-        seeds = [windows(w, min_match) if len(w) >= min_match else w[:0] for w in self.words]
-        flat = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-        order = np.argsort(flat, kind="stable")
-        self.seeds = flat[order]
-        self.item = np.repeat(np.arange(len(items)), [len(s) for s in seeds])[order]
-        self.at = np.concatenate([*(np.arange(len(s)) for s in seeds), np.zeros(0, np.int64)])[order].astype(np.int64)
+        seeds = [windows(w, min_match) for w in self.words if len(w) >= min_match]
+        item = np.repeat([i for i, w in enumerate(self.words) if len(w) >= min_match], [len(s) for s in seeds]).astype(np.int64)
+        flat, at = (np.concatenate([*parts, np.zeros(0, kind)]) for parts, kind in
+                    ((seeds, np.uint64), ([np.arange(len(s)) for s in seeds], np.int64)))
+        before, after = (np.concatenate([*parts, flat[:0]]) for parts in (
+            [np.append(NO_WINDOW[:1], s[:-1]) for s in seeds], [np.append(s[1:], NO_WINDOW[:1]) for s in seeds]))
+        self.seeds = np.unique(flat)
+        self.starts, self.ends = Edges(flat, before, item, at), Edges(flat, after, item, at)
 
     def known(self, found: np.ndarray) -> np.ndarray:
         """Which of the window hashes occur in some item."""
@@ -51,21 +84,15 @@ class ItemIndex:
             return np.zeros(len(found), bool)
         return self.seeds[np.minimum(np.searchsorted(self.seeds, found), len(self.seeds) - 1)] == found
 
-    def tilings(self, found: np.ndarray, at: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
-        """Tiles (start in text, start in item, words) per item, from the text's known windows."""
-        low, high = np.searchsorted(self.seeds, found, "left"), np.searchsorted(self.seeds, found, "right")
-        each = high - low
-        text_at = np.repeat(at, each)
-        hit = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(low, each)
-        item, item_at = self.item[hit], self.at[hit]
-        order = np.lexsort((text_at, text_at - item_at, item))
-        text_at, item_at, item = text_at[order], item_at[order], item[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(item) != 0) | (np.diff(text_at - item_at) != 0) | (np.diff(text_at) != 1)
-        first = np.flatnonzero(new)
-        length = np.diff([*first, len(order)]) + self.min_match - 1
+    def tilings(self, found: np.ndarray, places: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
+        """Tiles (start in ``found``, start in item, words) per item, from the known windows of one text at ``places``."""
+        beside = lambda step: np.where((places + step >= 0) & (places + step < len(found)),
+                                       found[np.clip(places + step, 0, len(found) - 1)], NO_WINDOW[1])
+        starts = self.starts.where_runs_stop(found[places], beside(-1), places)
+        ends = self.ends.where_runs_stop(found[places], beside(1), places)
+        item, diagonal, first = starts
         runs: dict[int, list[tuple[int, int, int]]] = {}
-        for i, a, b, n in zip(item[first].tolist(), text_at[first].tolist(), item_at[first].tolist(), length.tolist()):
+        for i, a, b, n in zip(*(v.tolist() for v in (item, first, first - diagonal, ends[2] - first + self.min_match))):
             runs.setdefault(i, []).append((a, b, n))
         return {i: greedy_tiles(r, len(self.words[i]), self.min_match) for i, r in runs.items()}
 
@@ -84,6 +111,8 @@ def greedy_tiles(runs: list[tuple[int, int, int]], item_length: int, min_match:
     while heap and not item_marks.all():
         n, a, b = heapq.heappop(heap)
         free = ~item_marks[b:b - n]
+        if not free.any():
+            continue
         if text_marks:
             free &= np.fromiter((a + i not in text_marks for i in range(-n)), bool, -n)
         if free.all():
@@ -107,7 +136,7 @@ def _leaks_of(index: ItemIndex, texts: list[str | None], min_coverage: float) ->
         owner = np.searchsorted(starts, places, "right") - 1
         for text in np.unique(owner).tolist():
             at = places[owner == text] if len(places) < 64 else places[slice(*np.searchsorted(owner, [text, text + 1]))]
-            for item, tiles in index.tilings(found[at], at - starts[text]).items():
+            for item, tiles in index.tilings(found, at).items():
                 matched = sum(n for _, _, n in tiles)
                 if matched >= min_coverage * len(index.words[item]):
                     out[first + text].append({"item_id": index.ids[item], "coverage": matched / len(index.words[item]),
