@@ -4,7 +4,8 @@ A rule names a host and a path prefix; it covers the host and its subdomains, an
 decides. Pages that no rule reaches are judged by links. The nodes of the graph are areas: a path prefix that a
 rule sets apart on a host, or the rest of the host. So a rule for a path speaks for links from and to that path,
 and never for the other pages of the host. Trust is a personalised PageRank from allowed areas along links: whom
-they link to is likely good. Distrust runs against the links from blocked areas: who links to them is likely bad.
+they link to is likely good. Distrust runs against the links from blocked areas: who links to them is likely bad, the
+more so the larger the share of its own links that leads there, however many others link there too.
 Links inside a host are navigation and do not count. A host, without the paths set apart, also counts as linked,
 both ways, with the domain it is a part of if that occurs as well. An area is blocked when its distrust reaches a
 threshold and exceeds its trust.
@@ -86,13 +87,14 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, tolerance:
     """Trust and distrust per area (``area``, ``trust``, ``distrust``).
 
     ``seeds`` has ``area``, ``trust`` and ``distrust`` (from 0 to 1) for every area with pages. ``damping`` is how much of
-    a score is passed on. Rounds go on until no score changes by more than ``tolerance``; the change shrinks by
+    a score is passed on. An area shares its trust among the areas that it links to, and has the mean distrust of these. Rounds go on until no score changes by more than ``tolerance``; the change shrinks by
     ``damping`` each time, so their number depends on these two settings and not on the graph.
     """
     scratch = Scratch(seeds.sparkSession, "url-trust")
-    ways = links.select("src", "dst", F.lit("trust").alias("kind")).union(links.select("dst", "src", F.lit("distrust")))
-    degree = ways.groupBy("src", "kind").agg(F.count("*").alias("n"))
-    ways = scratch.keep(ways.join(degree, ["src", "kind"]).select("src", "dst", "kind", (damping / F.col("n")).alias("share")))
+    degree = links.groupBy("src").agg(F.count("*").alias("n"))
+    weighted = links.join(degree, "src").select("src", "dst", (damping / F.col("n")).alias("share"))
+    ways = scratch.keep(weighted.select("src", "dst", F.lit("trust").alias("kind"), "share")
+                        .union(weighted.select("dst", "src", F.lit("distrust"), "share")))
     start = scratch.keep(seeds.select("area", F.explode(F.map_from_arrays(
         F.array(F.lit("trust"), F.lit("distrust")), F.array("trust", "distrust"))).alias("kind", "seed")).filter("seed > 0"))
     now = start.select("area", "kind", ((1 - damping) * F.col("seed")).alias("score"))
@@ -107,12 +109,13 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, tolerance:
     return now.groupBy("area").agg(of("trust"), of("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: Rules, min_distrust: float = 0.05, id_col: str = "page_id", url_col: str = "url",
+def judge_urls(pages: DataFrame, rules: Rules, min_distrust: float = 0.1, id_col: str = "page_id", url_col: str = "url",
                html_col: str = "html") -> DataFrame:
     """Host, path, fitting rule and verdict (``allow`` or ``block``) of every page.
 
     Also returns the ``trust`` and ``distrust`` of the page's area. Areas that a rule allows or blocks are the seeds;
-    any other area has only what reaches it over links.
+    any other area has only what reaches it over links. With the default settings, an area without trust is blocked when
+    two fifths of its links lead straight to blocked areas.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
     ruled = (pages.select(F.col(id_col), host.alias("host"), path.alias("path"))

@@ -123,3 +123,30 @@ def test_a_path_rule_speaks_only_for_its_path(spark):
     got = {r.page_id: r.verdict for r in
            url_trust.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, html string"), rules).collect()}
     assert got == dict.fromkeys([*range(9), 12], "block") | dict.fromkeys([10, 11, 13], "allow")
+
+
+def test_hosts_whose_links_lead_to_a_blocked_host_are_blocked(spark):
+    link = '<a href="http://{}/x">'
+    for fans in (5, 5_000):
+        rows = [(0, "http://bad.org/", "")] + [(i, f"http://fan{i}.net/", link.format("bad.org")) for i in range(1, fans + 1)]
+        rows.append((-1, "http://reader.net/", "".join(map(link.format, ["bad.org", "a.com", "b.com", "c.com"]))))
+        pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+        judged = {r.page_id: r.verdict for r in url_trust.judge_urls(pages, (("block", "bad.org/"),)).collect()}
+        assert judged == dict.fromkeys(range(fans + 1), "block") | {-1: "allow"}
+
+
+def test_trust_and_distrust_equal_plain_rounds(spark):
+    rnd = random.Random(8)
+    links = sorted({(rnd.choice("abcdefgh"), rnd.choice("abcdefghij")) for _ in range(30)})
+    seeds = {"a": (1.0, 0.0), "b": (0.0, 1.0), "c": (0.0, 0.0), "j": (0.0, 1.0)}
+    names = sorted({n for pair in links for n in pair} | set(seeds))
+    out = {n: [dst for src, dst in links if src == n] for n in names}
+    trust, distrust = dict.fromkeys(names, 0.0), dict.fromkeys(names, 0.0)
+    for _ in range(40):
+        trust = {n: 0.5 * seeds.get(n, (0, 0))[0] + 0.5 * sum(trust[src] / len(out[src]) for src, dst in links if dst == n) for n in names}
+        distrust = {n: 0.5 * seeds.get(n, (0, 0))[1] + 0.5 * sum(distrust[dst] for dst in out[n]) / max(1, len(out[n])) for n in names}
+    got = {r.area: (r.trust, r.distrust) for r in url_trust.spread(
+        spark.createDataFrame([(n, *s) for n, s in seeds.items()], "area string, trust double, distrust double"),
+        spark.createDataFrame(links, "src string, dst string"), tolerance=1e-6).collect()}
+    for name in names:
+        assert all(abs(x - y) < 1e-4 for x, y in zip(got.get(name, (0, 0)), (trust[name], distrust[name])))
