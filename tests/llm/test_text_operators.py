@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -34,6 +35,36 @@ def test_leaks_are_found_also_when_reordered(spark):
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def common_runs(text, item, least):
+    """Maximal common runs of two lists of words, by comparing every pair of places."""
+    for a, b in product(range(len(text)), range(len(item))):
+        if text[a] == item[b] and not (a and b and text[a - 1] == item[b - 1]):
+            n = next(n for n in range(1, len(item) + 1) if a + n == len(text) or b + n == len(item) or text[a + n] != item[b + n])
+            if n >= least:
+                yield a, b, n
+
+
+def test_leaks_equal_a_comparison_of_all_places():
+    rnd = random.Random(1)
+    for trial in range(200):
+        some = lambda most: rnd.choices("ab" if trial % 2 else "abcdefgh", k=rnd.randint(0, most))
+        items = [some(25) for _ in range(4)]
+        texts = [some(40) + items[n] + ["z"] + items[3][:9] for n in range(3)]
+        index = decontamination.ItemIndex([(n, " ".join(words)) for n, words in enumerate(items)], 3)
+        leaks = decontamination._leaks_of(index, [" ".join(words) for words in texts], 0.5)
+        for text, found in zip(texts, leaks):
+            tiles = {n: decontamination.greedy_tiles(list(common_runs(text, item, 3)), len(item), 3) for n, item in enumerate(items)}
+            matched = {n: sum(size for *_, size in t) for n, t in tiles.items() if t}
+            want = {n: m for n, m in matched.items() if m >= 0.5 * len(items[n])}
+            assert {leak["item_id"]: leak["n_matched"] for leak in found} == want
+
+
+def test_leaks_in_one_word_repeated():
+    index = decontamination.ItemIndex([(1, "a " * 300), (2, "a " * 150 + "b c d e f g h i j k " * 10)], 5)
+    [found] = decontamination._leaks_of(index, ["a " * 500_000], 0.5)
+    assert [(leak["item_id"], leak["n_matched"]) for leak in found] == [(1, 300), (2, 150)]
+
+
 def test_tiles_do_not_overlap():
     tiles = decontamination.greedy_tiles([(0, 0, 8), (20, 4, 9), (40, 0, 5)], 13, 5)
     assert tiles == [(20, 4, 9)]
@@ -85,6 +116,23 @@ def test_personal_data_spans_equal_plain_search(spark):
         assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
 
 
+def test_places_of_very_many_addresses(spark):
+    text = "a@b.co é " * 100_000  # made up for the test
+    [row] = pii.summarize_personal_data(docs(spark, [text])).collect()
+    assert row.spans == ",".join(f"email:{i}:{i + 6}" for i in range(0, len(text), 9))
+
+
+def test_words_on_either_side_decide_on_access_tokens(spark):
+    value = "0123456789abcdef" * 2  # made up for the test
+    texts = [f'token = "{value}"', f"{value} is the password", f"commit {value}", "secret " + "abcdefgh" * 4, f"keytoken {value}", f"token {'. ' * 30}{value}"]
+    rows = sorted(pii.summarize_personal_data(docs(spark, texts)).collect(), key=lambda r: r.doc_id)
+    secrets = [[s for s in r.spans.split(",") if s.startswith("secret")] for r in rows]
+    assert secrets == [["secret:9:41"], ["secret:0:32"], [], [], [], []]
+    assert rows[0].scores[-1] == pytest.approx(0.65) and rows[0].n_ip == 0
+    assert [r.text for r in pii.redact_personal_data(docs(spark, texts[:3])).sort("doc_id").collect()] == [
+        'token = "<SECRET>"', "<SECRET> is the password", texts[2]]
+
+
 def test_masking_personal_data(spark):
     masked = pii.redact_personal_data(docs(spark, ["a@b.co or DE89 3704 0044 0532 0130 00 at 1.2.3.4, 999.1.1.1", None])).collect()
     assert [r.text for r in masked] == ["<EMAIL> or <IBAN> at <IP>, 999.1.1.1", None]
