@@ -172,7 +172,7 @@ def approx_top_opened_docs(sessions: DataFrame, share: float = 0.005) -> DataFra
     return counts.filter(F.col("n") >= F.lit(share) * total).select("doc_id", F.col("n").cast("double").alias("n_est"))
 
 
-def session_summary(parsed: DataFrame) -> DataFrame:
+def session_summary(parsed: DataFrame, keep: tuple[str, ...] = SESSION_KEY) -> DataFrame:
     """Per session: start, last valid SESSION_END time, last event time, event count, duration.
 
     Computed in one pass over the parsed records: the end time is read from the lines and carried
@@ -185,10 +185,10 @@ def session_summary(parsed: DataFrame) -> DataFrame:
                                 lambda l: parse_padded_time(F.get(whitespace_tokens(l), 1))),
                     lambda t: t.isNotNull())
     with_end = parsed.withColumn("end_ts", F.try_element_at(ends, F.lit(-1)))
-    s = build_sessions(with_end, keep=(*SESSION_KEY, "end_ts"))
+    s = build_sessions(with_end, keep=(*keep, "end_ts"))
     times = F.concat(F.transform("quick_searches", lambda q: q["ts"]), F.transform("card_searches", lambda c: c["ts"]),
                      F.transform("doc_opens", lambda o: o["ts"]))
-    return s.select(*SESSION_KEY, "start_ts", "end_ts", F.array_max(times).alias("last_event_ts"),
+    return s.select(*keep, "start_ts", "end_ts", F.array_max(times).alias("last_event_ts"),
                     F.col("n_events").cast("int"), F.timestamp_diff("SECOND", "start_ts", "end_ts").alias("duration_s"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics as A
-from ..operators import audit, reports, showings, tables, wording
+from ..operators import audit, reports, serving, showings, tables, wording
 from ..operators.parse import build_sessions, parse_records
 from ..scratch import Scratch
 from ..sources.log_files import current_deliveries, frame_records, read_log_files, read_session_logs, spread_small_input
@@ -205,3 +205,28 @@ def daily_opens_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which log files of the live feed lack lines or their session end."""
     return audit.feed_file_completeness(read_log_feed(spark, table_path(tables_dir, "log_feed")))
+
+
+def query_doc_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each document answers each quick-search query, as labels for ranking."""
+    return showings.query_doc_relevance(sessions(spark, tables_dir))
+
+
+def repealed_doc_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents no longer in force that searches still show or users still open."""
+    return showings.repealed_doc_exposure(sessions(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most sessions open at the same time, per server and day."""
+    return serving.concurrent_sessions(A.session_summary(parsed_records(spark, tables_dir), keep=("server",)))
+
+
+def card_search_terminations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of card searches that the logs leave without an end, per server and day."""
+    return serving.card_search_terminations(parsed_records(spark, tables_dir))
+
+
+def server_result_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each server's results agree with those of other servers, to find a stale or faulty index."""
+    return serving.server_result_agreement(Scratch(spark, "result-lists").keep(serving.result_lists(sessions(spark, tables_dir))))
