@@ -54,7 +54,8 @@ def open_prediction(sessions: DataFrame, catalog: DataFrame, reg: float = 0.01,
     Returns the examples with ``score`` (probability) and ``holdout``; the model is fitted on the
     other sessions only, so held-out rows measure how well it generalizes. Categorical features
     are hashed into ``2 ** hash_bits`` slots: the gradient that each iteration aggregates has that
-    many entries, so the width is kept moderate (collisions only merge rare documents).
+    many entries, so the width is kept moderate (collisions only merge rare documents). Without any
+    session to learn from, scores are null.
     """
     examples = result_examples(sessions, catalog).withColumn(
         "position", F.log1p(F.col("result_no").cast("double"))).withColumn(
@@ -66,34 +67,42 @@ def open_prediction(sessions: DataFrame, catalog: DataFrame, reg: float = 0.01,
     lr = LogisticRegression(featuresCol="features", labelCol="opened", regParam=reg, maxIter=max_iter)
     # Materialized once: training passes and scoring read it instead of rebuilding the examples.
     prepared = Pipeline(stages=[hashed, numeric, features]).fit(examples).transform(examples).checkpoint()
-    model = lr.fit(prepared.filter(~F.col("holdout")).select("features", "opened"))
-    scored = model.transform(prepared)
-    return scored.select(*SESSION_KEY, "event_no", "result_no", "doc_id", "collection", "opened",
-                         vector_to_array("probability")[1].alias("score"), "holdout")
+    training = prepared.filter(~F.col("holdout")).select("features", "opened")
+    if training.isEmpty():
+        scored, score = prepared, F.lit(None).cast("double")
+    else:
+        scored, score = lr.fit(training).transform(prepared), vector_to_array("probability")[1]
+    return scored.select(*SESSION_KEY, "event_no", "result_no", "doc_id", "collection", "opened", score.alias("score"), "holdout")
 
 
-def query_documents(sessions: DataFrame) -> DataFrame:
-    """Per normalized query: number of searches and the distinct terms (words and opened docs)."""
+def query_documents(sessions: DataFrame, slots: int = 1 << 16) -> DataFrame:
+    """Per normalized query: ``n_searches``, ``n_terms`` (distinct words and opened documents) and the ``slots`` of these terms.
+
+    Terms are hashed to ``slots`` numbers before they are gathered, so a very popular query makes no longer row than that.
+    """
     q = unnest(sessions, SESSION_KEY, "quick_searches", "explode", ("q",)).select(
         normalize_query(F.col("q.query")).alias("query"),
         F.transform("q.doc_opens", lambda o: F.concat(F.lit("doc:"), o["doc_id"])).alias("docs"))
     q = q.filter(F.col("query") != "")
     words = F.filter(F.split("query", r"[^\p{L}\p{N}_]+"), lambda w: w != "")
     terms = q.select("query", F.explode(F.concat(words, "docs")).alias("term"))
-    per_term = terms.groupBy("query", "term").agg(F.count("*").alias("tf"))
+    per_slot = (terms.distinct().groupBy("query", F.pmod(F.xxhash64("term"), F.lit(slots)).cast("int").alias("slot"))
+                .agg(F.count("*").alias("n")))
     searches = q.groupBy("query").agg(F.count("*").alias("n_searches"))
-    bags = per_term.groupBy("query").agg(F.collect_list("term").alias("terms"))
-    return searches.join(bags, "query", "left").withColumn("terms", F.coalesce("terms", F.array()))
+    bags = per_slot.groupBy("query").agg(F.collect_list("slot").alias("slots"), F.sum("n").cast("int").alias("n_terms"))
+    return searches.join(bags, "query", "left").select(
+        "query", "n_searches", F.coalesce("n_terms", F.lit(0)).alias("n_terms"), F.coalesce("slots", F.array().cast("array<int>")).alias("slots"))
 
 
 def query_topics(sessions: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Each normalized query with its topic (k-means cluster of L2-normalized TF-IDF vectors)."""
     docs = query_documents(sessions).checkpoint()
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16, binary=True)
+    if docs.isEmpty():
+        return docs.select("query", F.lit(None).cast("int").alias("topic"), "n_searches", "n_terms")
+    tf = HashingTF(inputCol="slots", outputCol="tf", numFeatures=1 << 16, binary=True)
     idf = IDF(inputCol="tf", outputCol="tfidf")
     norm = Normalizer(inputCol="tfidf", outputCol="features")
     km = KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=max_iter,
                 distanceMeasure="cosine")
     model = Pipeline(stages=[tf, idf, norm, km]).fit(docs)
-    return model.transform(docs).select("query", F.col("topic").cast("int"), "n_searches",
-                                        F.size("terms").alias("n_terms"))
+    return model.transform(docs).select("query", F.col("topic").cast("int"), "n_searches", "n_terms")

@@ -1,6 +1,7 @@
 """Open prediction generalizes to held-out sessions; query topics cover every query once."""
 
 import os
+import re
 import unicodedata
 
 import pytest
@@ -47,3 +48,15 @@ def test_query_topics_cover_each_query_once(spark, tables, nested):
     assert sorted(r.query for r in topics) == sorted(set(norm))
     assert sum(r.n_searches for r in topics) == len(norm)
     assert {r.topic for r in topics} <= set(range(5))
+    terms = {}
+    for *_, m in model:
+        for q in m["quick"]:
+            query = " ".join(unicodedata.normalize("NFKC", q["query"]).lower().split())
+            terms.setdefault(query, set(re.findall(r"\w+", query))).update("doc:" + o["doc_id"] for o in q["doc_opens"])
+    assert {r.query: r.n_terms for r in topics} == {query: len(found) for query, found in terms.items() if query}
+
+
+def test_no_sessions_give_no_rows(spark, tables, nested):
+    catalog = spark.read.parquet(os.path.join(tables, "doc_catalog.parquet"))
+    assert models.open_prediction(nested.limit(0), catalog).count() == 0
+    assert models.query_topics(nested.limit(0)).count() == 0
