@@ -136,15 +136,18 @@ def _shingled(docs: DataFrame, like: Similarity) -> DataFrame:
 
 
 def _signed(like: Similarity) -> Callable:
-    """A row for each signature of each set."""
+    """A row for each signature of each set. A task signs equal sets once, so copies of a text add no rows to its signatures' keys."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in batches:
             for texts in (part.column(0).to_pylist() for part in portions(batch, "text")):
-                sets = [s for s in (shingle_set(t, like.words) for t in texts) if len(s)]
-                signed = [signatures(s, like) for s in sets]
+                sets = {set_id(s): s for s in (shingle_set(t, like.words) for t in texts) if len(s)}
+                sets = {name: s for name, s in sets.items() if name not in done}
+                done.update(sets)
+                signed = [signatures(s, like) for s in sets.values()]
                 if signed:
                     sig = np.concatenate(signed).view(np.int64)
-                    own = np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(s) for s in signed])
+                    own = np.repeat(np.array(list(sets), np.int64), [len(s) for s in signed])
                     yield pa.RecordBatch.from_arrays([pa.array(sig), pa.array(own)], ["sig", "set_id"])
     return rows
 

@@ -11,7 +11,10 @@ about 18 windows. Equal windows have equal anchors, wherever they are, so
   compared.
 
 Each step is a shuffle by hash, and no step gathers the places of one passage: a piece of text sends what it repeats once,
-and a task sees its rows sorted and keeps one of them. Long texts are cut into pieces that overlap by 49 bytes, so each window lies in one piece.
+and a task sees its rows sorted and keeps one of them. Before the shuffle, rows are compared with others of the same portion of
+texts. What a smaller document of the portion has too is known to be covered; such a row gets a negative key and is dealt
+out evenly, so a passage that very many documents share does not lead them all to one task. Long texts are cut into pieces that overlap by 49 bytes, so each
+window lies in one piece.
 
 Defined results: null texts are empty; texts under 50 bytes and rows without an id are left whole; rows with the same id do
 not count as earlier than each other; passages never cross documents.
@@ -106,12 +109,30 @@ def _unit_rows(length: int) -> Callable:
 
 
 def _columns(parts: list[tuple], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in zip(*parts)], names)
+    """Rows whose first column is a non-negative key, made negative (``~key``) where a smaller document has the same hash.
+
+    The last two columns are the hash that is compared and the document.
+    """
+    columns = [np.concatenate(c).view(np.int64) for c in zip(*parts)]
+    content, doc = columns[-2:]
+    order = np.argsort(content)
+    heads = np.flatnonzero(np.append(True, np.diff(content[order]) != 0)) if len(order) else order
+    least = np.repeat(np.minimum.reduceat(doc[order], heads), np.diff(np.append(heads, len(order)))) if len(order) else order
+    covered = order[doc[order] > least]
+    key = columns[0].copy()
+    key[covered] = ~key[covered]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, *columns[1:])], names)
+
+
+def _dealt(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Rows with equal keys in one task, sorted; those with negative keys need no company and go anywhere."""
+    return (rows.repartition(F.when(F.col(key) < 0, F.xxhash64(key, "doc")).otherwise(F.col(key)))
+            .sortWithinPartitions(key, *order))
 
 
 def _known_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From units sorted by anchor, content and document: ``covered`` ones, and the first of each content (not covered)
-    where the anchor has several contents. One row is carried from batch to batch.
+    """From units sorted by anchor, content and document: ``covered`` ones, which all with a negative anchor are, and the first
+    of each content (not covered) where the anchor has several contents. One row is carried from batch to batch.
     """
     carried, given = None, False
     for batch in batches:
@@ -131,9 +152,9 @@ def _known_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = ~other_anchor[heads[1:]]
         several[1:] |= same
         several[:-1] |= same
-        covered = doc > doc[start]
+        covered = (doc > doc[start]) | (anchor < 0)
         check = np.zeros(n, bool)
-        check[heads] = several
+        check[heads] = several & (anchor[heads] >= 0)
         fresh = covered | check
         if before:
             fresh[0] = check[0] and not given
@@ -145,6 +166,11 @@ def _known_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = bool(check[last]) or (bool(before) and last == 0 and given)
 
 
+def _windows(sums: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of single windows, which leave the highest bit free."""
+    return _between(sums, at, at + length) >> np.uint64(1)
+
+
 def _window_rows(length: int) -> Callable:
     """The single windows of the units listed for each document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +181,7 @@ def _window_rows(length: int) -> Callable:
                 for _, piece in _pieces(text.as_py(), length):
                     _, content, first, end = units(piece, length)
                     at = _ranges(*(v[np.isin(content.view(np.int64), wanted)] for v in (first, end)))
-                    window = np.unique(_between(_hash_sums(piece), at, at + length))
+                    window = np.unique(_windows(_hash_sums(piece), at, length))
                     out.append((window, np.full(len(window), doc, np.int64)))
                     size += len(window)
                 if size > 200_000:
@@ -173,7 +199,7 @@ def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def _covered_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From windows sorted by hash and document: those that a smaller document has. One row is carried on."""
+    """From windows sorted by hash and document: those that a smaller document has, negative ones included. One row is carried on."""
     carried = None
     for batch in batches:
         rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1)])
@@ -184,9 +210,10 @@ def _covered_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             continue
         window, doc = rows
         start = np.maximum.accumulate(np.where(np.append(True, window[1:] != window[:-1]), np.arange(len(doc)), 0))
-        covered = doc > doc[start]
+        covered = (doc > doc[start]) | (window < 0)
+        covered[:before] = False
         if covered.any():
-            yield pa.RecordBatch.from_arrays([pa.array(doc[covered]), pa.array(window[covered])], ["doc", "content"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[covered]), pa.array(np.where(window < 0, ~window, window)[covered])], ["doc", "content"])
         carried = rows[:, start[-1]:start[-1] + 1]
 
 
@@ -207,7 +234,7 @@ def _cut(length: int) -> Callable:
             np.add.at(edges, offset + first[whole], 1)
             np.add.at(edges, offset + end[whole] + length - 1, -1)
             at = _ranges(first[~whole], end[~whole])
-            at = at[np.isin(_between(_hash_sums(piece), at, at + length).view(np.int64), covered)]
+            at = at[np.isin(_windows(_hash_sums(piece), at, length).view(np.int64), covered)]
             np.add.at(edges, offset + at, 1)
             np.add.at(edges, offset + at + length, -1)
         gone = np.cumsum(edges)[:-1] > 0
@@ -231,14 +258,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
-    known = scratch.keep(docs.filter("doc is not null").mapInArrow(_unit_rows(length), "anchor bigint, content bigint, doc bigint")
-                         .repartition("anchor").sortWithinPartitions("anchor", "content", "doc")
-                         .mapInArrow(_known_units, "doc bigint, content bigint, covered boolean"))
+    found = docs.filter("doc is not null").mapInArrow(_unit_rows(length), "anchor bigint, content bigint, doc bigint")
+    known = scratch.keep(_dealt(found, "anchor", "content", "doc").mapInArrow(_known_units, "doc bigint, content bigint, covered boolean"))
     scratch.free_shuffles()
     open_units = known.filter("not covered").groupBy("doc").agg(F.collect_set("content").alias("wanted"))
-    windows = scratch.keep(docs.join(open_units, "doc").select("doc", "text", "wanted").mapInArrow(_window_rows(length), "window bigint, doc bigint")
-                           .repartition("window").sortWithinPartitions("window", "doc")
-                           .mapInArrow(_covered_windows, "doc bigint, content bigint"))
+    single = docs.join(open_units, "doc").select("doc", "text", "wanted").mapInArrow(_window_rows(length), "window bigint, doc bigint")
+    windows = scratch.keep(_dealt(single, "window", "doc").mapInArrow(_covered_windows, "doc bigint, content bigint"))
     scratch.free_shuffles()
     covered = known.filter("covered").select("doc", "content").union(windows).groupBy("doc").agg(F.collect_set("content").alias("covered"))
     return (docs.join(covered, "doc", "left").withColumn("r", _cut(length)("text", "covered"))
