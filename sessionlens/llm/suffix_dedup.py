@@ -35,6 +35,7 @@ from ..scratch import Scratch
 from .words import mixed, utf8
 
 ANCHOR = 16
+ANCHOR_BITS = 48  # in shuffled rows, where zero bytes next to the document compress; anchors that meet by chance only cost comparisons
 PIECE = 1 << 20
 _BASE = 0xD1342543DE82EF95
 _SECOND = np.uint64(0x9E3779B97F4A7C15)
@@ -97,31 +98,30 @@ def _unit_rows(length: int) -> Callable:
                 for _, piece in _pieces(text.as_py(), length):
                     anchor, content, _, _ = units(piece, length)
                     content, first = np.unique(content, return_index=True)
-                    anchor = anchor[first]
-                    out.append((anchor, content, np.full(len(anchor), doc, np.int64)))
+                    anchor = mixed(anchor[first]) >> np.uint64(64 - ANCHOR_BITS)
+                    out.append((content, anchor, np.full(len(anchor), doc, np.int64)))
                     size += len(anchor)
                 if size > 200_000:
-                    yield _columns(out, ["anchor", "content", "doc"])
+                    yield _columns(out, ["content", "anchor", "doc"])
                     out, size = [], 0
             if out:
-                yield _columns(out, ["anchor", "content", "doc"])
+                yield _columns(out, ["content", "anchor", "doc"])
     return rows
 
 
 def _columns(parts: list[tuple], names: list[str]) -> pa.RecordBatch:
-    """Rows whose first column is a non-negative key, made negative (``~key``) where a smaller document has the same hash.
+    """Rows of a hash, a non-negative key (in windows the hash itself) and a document.
 
-    The last two columns are the hash that is compared and the document.
+    The key becomes negative (``~key``) where a smaller document has the same hash.
     """
     columns = [np.concatenate(c).view(np.int64) for c in zip(*parts)]
-    content, doc = columns[-2:]
+    content, key, doc = columns[0], columns[-2].copy(), columns[-1]
     order = np.argsort(content)
     heads = np.flatnonzero(np.append(True, np.diff(content[order]) != 0)) if len(order) else order
     least = np.repeat(np.minimum.reduceat(doc[order], heads), np.diff(np.append(heads, len(order)))) if len(order) else order
     covered = order[doc[order] > least]
-    key = columns[0].copy()
     key[covered] = ~key[covered]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, *columns[1:])], names)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns[:-2], key, doc)], names)
 
 
 def _dealt(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -142,7 +142,7 @@ def _known_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, before = np.concatenate([carried, rows], axis=1), 1
         if rows.shape[1] == before:
             continue
-        anchor, content, doc = rows
+        content, anchor, doc = rows
         n = rows.shape[1]
         other_anchor = np.append(True, anchor[1:] != anchor[:-1])
         new = other_anchor | np.append(True, content[1:] != content[:-1])
@@ -258,7 +258,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
-    found = docs.filter("doc is not null").mapInArrow(_unit_rows(length), "anchor bigint, content bigint, doc bigint")
+    found = docs.filter("doc is not null").mapInArrow(_unit_rows(length), "content bigint, anchor bigint, doc bigint")
     known = scratch.keep(_dealt(found, "anchor", "content", "doc").mapInArrow(_known_units, "doc bigint, content bigint, covered boolean"))
     scratch.free_shuffles()
     open_units = known.filter("not covered").groupBy("doc").agg(F.collect_set("content").alias("wanted"))

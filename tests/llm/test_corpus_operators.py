@@ -64,7 +64,7 @@ def test_repeated_passages(spark):
 def test_copies_send_few_rows_to_the_tasks_of_their_text():
     text = " ".join(f"word{i} and" for i in range(300))
     copies = lambda n: pa.RecordBatch.from_arrays([pa.array(range(n), pa.int64()), pa.array([text] * n)], ["doc", "text"])
-    keys = lambda n: [k for b in suffix_dedup._unit_rows(50)(iter([copies(n)])) for k in b.column(0).to_pylist()]
+    keys = lambda n: [k for b in suffix_dedup._unit_rows(50)(iter([copies(n)])) for k in b.column("anchor").to_pylist()]
     assert len(keys(500)) == 500 * len(keys(1)) and sorted(k for k in keys(500) if k >= 0) == sorted(keys(1))
     signed = lambda n: sum(b.num_rows for b in ngram_join._signed(ngram_join.Similarity())(iter([copies(n).select(["text"])] * 2)))
     assert signed(500) == signed(1) > 0
