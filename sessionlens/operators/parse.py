@@ -37,6 +37,12 @@ EVENT_BLOCK_PATTERN = (
     r"|DOC_OPEN.*)"
 )
 
+# The same blocks, but a card without an end of its own stops before the next event or the session's end.
+_CARD_STOP = r"QS|CARD_SEARCH_START|DOC_OPEN|SESSION_END|CARD_SEARCH_END"
+REPAIRED_BLOCK_PATTERN = EVENT_BLOCK_PATTERN.replace(
+    r"(?:\nCARD_SEARCH_END.*(?:\n(?!QS|CARD|DOC|SESSION).+)?|\z)",
+    rf"(?=\n(?:{_CARD_STOP})|\z)(?:\nCARD_SEARCH_END.*(?:\n(?!QS|CARD|DOC|SESSION).+)?)?")
+
 ERROR_KINDS = [
     "session_bad_date",
     "quick_bad_date",
@@ -54,9 +60,9 @@ def clean_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n", -1), java_trim), lambda line: line != "")
 
 
-def event_blocks(lines: Column) -> Column:
+def event_blocks(lines: Column, pattern: str = EVENT_BLOCK_PATTERN) -> Column:
     """``array<struct<event_no, kind, block>>``: the event blocks of a record, in log order."""
-    blocks = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(EVENT_BLOCK_PATTERN), 0)
+    blocks = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(pattern), 0)
     return F.transform(blocks, lambda b, i: F.struct(
         i.cast("int").alias("event_no"),
         F.when(b.startswith("QS"), "quick").when(b.startswith("CARD_SEARCH_START"), "card")
@@ -106,8 +112,11 @@ def _quick_parse(events: Column) -> Column:
     return F.transform(with_ts, lambda q: q.withField("ts_status", time_status(q["ts_raw"], q["ts"])))
 
 
-def _card_parse(events: Column) -> Column:
-    """Every card block: time, parameter multimap, results line, termination."""
+def _card_parse(events: Column, repair: bool = False) -> Column:
+    """Every card block: time, parameter multimap, results line, termination.
+
+    With ``repair``, a card without an end takes the first line inside it that can be a results line.
+    """
     end = "CARD_SEARCH_END"
     blocks = F.filter(events, lambda e: e["kind"] == "card")
     split = F.transform(blocks, lambda e: F.struct(
@@ -119,12 +128,16 @@ def _card_parse(events: Column) -> Column:
         end_last = (n >= 2) & F.coalesce(F.element_at(c["cl"], -1).startswith(end), F.lit(False))
         end_second = (n >= 3) & F.coalesce(F.get(c["cl"], n - 2).startswith(end), F.lit(False))
         body_end = F.when(end_last, n - 1).when(end_second, n - 2).otherwise(n)
+        rline = F.when(end_second, F.element_at(c["cl"], -1))
+        if repair:
+            inside = F.filter(c["cl"], lambda line, i: (i > 0) & ~line.rlike(r"^(?:\$|CARD|DOC|SESSION)"))
+            rline = rline.when(~end_last, F.get(inside, 0))
         return F.struct(
             c["event_no"].alias("event_no"),
             c["line"].alias("line"),
             F.coalesce(F.get(whitespace_tokens(F.get(c["cl"], 0)), 1), F.lit("")).alias("ts_raw"),
             (end_last | end_second).alias("terminated"),
-            F.when(end_second, F.element_at(c["cl"], -1)).alias("rline"),
+            rline.alias("rline"),
             F.filter(c["cl"], lambda _, i: (i > 0) & (i < body_end)).alias("body"))
 
     def fields(c: Column) -> Column:
@@ -185,9 +198,12 @@ def _open_parse(events: Column, start_ts: Column) -> Column:
     return F.transform(F.transform(toks, fields), timed)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, repair_cards: bool = False) -> DataFrame:
     """Add the parsed arrays to session records (``text`` column), keeping every other column.
 
+    A card search that lost its end line swallows the events after it. With ``repair_cards`` it stops before the next event
+    instead, which is then read as usual.
+
     Added: ``lines``, ``start_ts``, ``bad_header``, ``events`` and the unfiltered ``quick_all``,
     ``card_all`` and ``open_all`` arrays that also hold malformed entries for error reporting.
     """
@@ -195,9 +211,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     df = df.withColumn("header_raw", F.get(F.col("lines"), 0))
     df = df.withColumn("start_ts", parse_padded_time(F.col("header_raw")))
     df = df.withColumn("bad_header", F.col("start_ts").isNull())
-    df = df.withColumn("events", event_blocks(F.col("lines")))
+    df = df.withColumn("events", event_blocks(F.col("lines"), REPAIRED_BLOCK_PATTERN if repair_cards else EVENT_BLOCK_PATTERN))
     return (df.withColumn("quick_all", _quick_parse(F.col("events")))
-              .withColumn("card_all", _card_parse(F.col("events")))
+              .withColumn("card_all", _card_parse(F.col("events"), repair_cards))
               .withColumn("open_all", let(F.col("start_ts"), lambda st: _open_parse(F.col("events"), st))))
 
 

@@ -169,6 +169,11 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_deliveries(read_log_files(spark, table_path(tables_dir, "log_files")))
 
 
+def unanswered_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quick searches that found nothing, and whether the catalogue has documents with their words."""
+    return wording.unanswered_queries(sessions(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def query_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each quick-search query the more frequent query that is one typing slip away."""
     counts = Scratch(spark, "query-counts").keep(wording.query_counts(sessions(spark, tables_dir)))

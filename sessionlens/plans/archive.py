@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.parse import parse_records
-from ..scratch import finished_folders
+from ..scratch import finished_folders, new_version
 from ..sources.log_files import read_session_logs
 from .common import fresh_output_dir, table_path
 
@@ -51,7 +51,7 @@ def compact_log_archive(spark: SparkSession, tables_dir: str, out_dir: str | Non
     shuffle once, to gather them; Spark gives large months several files and puts small ones into one task.
     """
     out = out_dir or fresh_output_dir(spark, "compact_log_archive")
-    version = f"version-{len(finished_folders(spark, f'{out}/archive')):09d}"
+    version = new_version(spark, f"{out}/archive")
     records = archive_records(read_session_logs(spark, table_path(tables_dir, "log_files")))
     (records.hint("rebalance", "server", "month").sortWithinPartitions("server", "month", "path", "session_no")
      .write.partitionBy("server", "month").parquet(f"{out}/archive/{version}"))

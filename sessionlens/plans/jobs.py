@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import reports, tables
-from ..operators.parse import ERROR_KINDS, build_sessions, parse_records
+from ..operators import reports, tables, wording
+from ..operators.parse import ERROR_KINDS, build_sessions, event_blocks, parse_records
 from ..sources.log_files import (current_deliveries, frame_records, read_log_files, spread_small_input)
-from .common import fresh_output_dir, table_path
-from ..scratch import finished_folders
+from .common import fresh_output_dir, sessions, table_path
+from ..scratch import finished_folders, write_version
 from .store import SessionStore, session_counts
 
 
@@ -41,6 +41,30 @@ def ingest_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return session_counts(spark.read.parquet(target))
 
 
+def repair_unended_cards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sessions table with card searches that lost their end line cut before the next event.
+
+    Searches and opens that such a card swallowed count again. Returns the counts of each session with such a card, and how many
+    event blocks it regained (``n_regained``). A rerun adds a new version of the table ``sessions``, the newest of which counts.
+    """
+    files = spread_small_input(current_deliveries(read_log_files(spark, table_path(tables_dir, "log_files"))))
+    parsed = parse_records(frame_records(files), repair_cards=True)
+    parsed = parsed.withColumn("n_regained", (F.size("events") - F.size(event_blocks(F.col("lines")))).cast("bigint"))
+    nested = build_sessions(parsed, keep=("path", "server", "file_id", "session_no", "n_regained"))
+    repaired = write_version(nested, os.path.join(_out(spark, out_dir, "repair_unended_cards"), "sessions"))
+    unended = repaired.filter(F.exists("card_searches", lambda c: ~c["terminated"]))
+    return session_counts(unended, "n_regained").select("path", "session_no", "n_regained", "n_quick", "n_card", "n_opens", "n_quick_links", "n_card_links")
+
+
+def query_completions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the search box's completion table: for each beginning of a query the ten most asked queries that start with it.
+
+    A rerun adds a new version of the table, the newest of which counts.
+    """
+    found = wording.completions(wording.session_query_counts(sessions(spark, tables_dir)))
+    return write_version(found, os.path.join(_out(spark, out_dir, "query_completions"), "completions"))
+
+
 def batch_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The program's run: ingest once, write the reports, return one row per headline metric.
 

@@ -32,6 +32,24 @@ def finished_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if store.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS")))
 
 
+def new_version(spark: SparkSession, root: str) -> str:
+    """A new folder name that sorts after every finished one in ``root``; writes that were stopped never stand in its way."""
+    return f"version-{len(finished_folders(spark, root)):09d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """``df`` written as the newest version of the table in ``root``, and read back. Nothing is deleted."""
+    spark = df.sparkSession
+    path = f"{root}/{new_version(spark, root)}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def read_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest finished version of a table that :func:`write_version` wrote."""
+    return spark.read.parquet(f"{root}/{finished_folders(spark, root)[-1]}")
+
+
 class Scratch:
     """A new folder for the steps of one job. Only folders made by this object are ever removed."""
 
