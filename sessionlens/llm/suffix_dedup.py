@@ -1,9 +1,10 @@
 """Removal of long byte passages that an earlier document already has.
 
 A byte goes if a 50-byte string that covers it also starts in a document with a smaller id. Comparing all such
-strings would shuffle the corpus fifty times over, so they travel in units. Among the 16-byte strings inside each
+strings would shuffle the corpus fifty times over, so they travel in units. Among the 24-byte strings inside each
 window of 50 bytes, the one with the least hash is its anchor; successive windows with the same anchor form a unit of
-about 18 windows. Equal windows have equal anchors, wherever they are, so
+about 14 windows. Anchors are long enough that common phrases seldom make one: with shorter ones, ever more units of a growing
+corpus would meet by a phrase alone. Equal windows have equal anchors, wherever they are, so
 
 * a unit that an earlier document has as a whole is covered by it;
 * a unit whose anchor no other unit has is new;
@@ -34,11 +35,12 @@ from pyspark.sql import types as T
 from ..scratch import Scratch
 from .words import mixed, utf8
 
-ANCHOR = 16
+ANCHOR = 24
 ANCHOR_BITS = 48  # in shuffled rows, where zero bytes next to the document compress; anchors that meet by chance only cost comparisons
 PIECE = 1 << 20
 _BASE = 0xD1342543DE82EF95
 _SECOND = np.uint64(0x9E3779B97F4A7C15)
+_THIRD = np.uint64(0xBF58476D1CE4E5B9)
 
 
 @lru_cache(maxsize=1)
@@ -69,7 +71,7 @@ def units(piece: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     eight = np.empty(n - 7, np.uint64)
     for i in range(min(8, n - 7)):
         eight[i::8] = np.frombuffer(raw, "<u8", count=(n - i) // 8, offset=i)
-    hashed = eight[:-8] * np.uint64(_BASE) + eight[8:] * _SECOND
+    hashed = eight[:-16] * np.uint64(_BASE) + eight[8:-8] * _SECOND + eight[16:] * _THIRD
     hashed ^= hashed >> np.uint64(32)
     hashed *= _SECOND  # only the choice of anchors rests on this hash, so it may be a quick one
     places = np.arange(len(hashed), dtype=np.uint64) & np.uint64(63)
@@ -171,16 +173,24 @@ def _windows(sums: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return _between(sums, at, at + length) >> np.uint64(1)
 
 
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of many hashes are in a short sorted array."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    hashes = hashes.view(np.int64)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 def _window_rows(length: int) -> Callable:
     """The single windows of the units listed for each document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, size = [], 0
             for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                wanted = wanted.values.to_numpy(zero_copy_only=False)
+                wanted = np.sort(wanted.values.to_numpy(zero_copy_only=False))
                 for _, piece in _pieces(text.as_py(), length):
                     _, content, first, end = units(piece, length)
-                    at = _ranges(*(v[np.isin(content.view(np.int64), wanted)] for v in (first, end)))
+                    at = _ranges(*(v[_among(content, wanted)] for v in (first, end)))
                     window = np.unique(_windows(_hash_sums(piece), at, length))
                     out.append((window, np.full(len(window), doc, np.int64)))
                     size += len(window)
@@ -227,14 +237,18 @@ def _cut(length: int) -> Callable:
         raw = utf8(text)
         if not len(covered):
             return {"spans": [], "kept": raw}
+        covered = np.sort(covered)
         edges = np.zeros(len(raw) + 1, np.int64)
         for offset, piece in _pieces(text, length):
             _, content, first, end = units(piece, length)
-            whole = np.isin(content.view(np.int64), covered)
+            whole = _among(content, covered)
             np.add.at(edges, offset + first[whole], 1)
             np.add.at(edges, offset + end[whole] + length - 1, -1)
+            windows = covered[~_among(covered, np.sort(content[whole].view(np.int64)))]
+            if not len(windows):
+                continue
             at = _ranges(first[~whole], end[~whole])
-            at = at[np.isin(_windows(_hash_sums(piece), at, length).view(np.int64), covered)]
+            at = at[_among(_windows(_hash_sums(piece), at, length), windows)]
             np.add.at(edges, offset + at, 1)
             np.add.at(edges, offset + at + length, -1)
         gone = np.cumsum(edges)[:-1] > 0

@@ -5,6 +5,7 @@ import hashlib
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 
 from sessionlens.llm import ngram_join, suffix_dedup, url_trust, warc
@@ -70,6 +71,14 @@ def test_copies_send_few_rows_to_the_tasks_of_their_text():
     assert signed(500) == signed(1) > 0
 
 
+def test_texts_that_share_only_phrases_have_no_passages_to_compare():
+    rnd = random.Random(3)
+    letters = lambda: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=30))
+    texts = [" in accordance with ".join(letters() for _ in range(40)).encode() for _ in range(2)]
+    one, other = (set(suffix_dedup.units(np.frombuffer(text, np.uint8), 50)[0].tolist()) for text in texts)
+    assert one and not one & other
+
+
 def test_archives_round_trip(spark):
     long = "é" * 600
     rows = [(1, "http://a/", long), (2, None, long), (3, "http://c\r\nX: y", long), (3, "http://c", long), (None, "u", long), (5, "s", "short"),
