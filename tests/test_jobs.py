@@ -43,6 +43,16 @@ def test_incremental_ingest_ends_in_any_time_zone(spark, tables, scratch, zone):
     assert got == want
 
 
+def test_incremental_ingest_of_many_files_takes_few_batches(spark, scratch):
+    # Small log files made up for the test.
+    files = spark.range(6000).selectExpr(
+        "id as file_id", "concat('log-', id % 5000) as path", "'a' as server", "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, id div 7) as landed_at",
+        "cast(concat('SESSION_START 01.01.2020_00:00:00\nSESSION_END ', id) as binary) as content")
+    files.write.parquet(os.path.join(scratch, "in", "log_files.parquet"))
+    assert jobs.incremental_ingest(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).count() == 5000
+    assert len(os.listdir(os.path.join(scratch, "out", "progress"))) == 8
+
+
 def test_stopped_merge_leaves_the_table_as_it_was(spark, tables, scratch):
     files = read_log_files(spark, os.path.join(tables, "log_files.parquet"))
     store = SessionStore(spark, scratch, compact_after=1)
