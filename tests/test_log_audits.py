@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from itertools import product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,6 +53,12 @@ def test_spelling_suggestions_of_the_logs(spark, case):
     assert _rows(analytics.query_spelling_suggestions(spark, tables)) == best_suggestions(counts)
 
 
+def test_keys_of_many_long_queries_come_in_portions():
+    queries = pa.RecordBatch.from_pydict({"id": [b"%d" % i for i in range(4000)], "n": list(range(4000)), "query": [f"query {i} " * 9 for i in range(4000)]})
+    sizes = [rows.num_rows for rows in wording._key_rows(iter([queries, queries.slice(0, 0)]))]
+    assert sum(sizes) == sum(len(wording._slip_keys(q)[1]) for q in queries["query"].to_pylist()) > 5 * max(sizes)
+
+
 def test_spelling_suggestions_of_close_words(spark):
     words = ["".join(w) for n in range(1, 5) for w in product("aбc", repeat=n)] + ["c 1", "a😀", "😀a", "aa😀", "x" * 900, "x" * 901]
     counts = {word: 1 + i * 7 % 5 for i, word in enumerate(words)}
