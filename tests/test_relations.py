@@ -72,6 +72,20 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(odd.limit(0)).count() == 0
 
 
+def test_pagerank_broadcasts_no_ranks(spark, monkeypatch):
+    plans, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def noted(df, *args):
+        kept = checkpoint(df, *args)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", noted)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("a", "c", 1.0)], "src string, dst string, weight double")
+    assert co_open.pagerank(edges.select(edges.src.alias("doc_id")).distinct(), edges, tol=0.1).count() == 3
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans[2:])
+
+
 def test_pagerank(nested):
     rows = nested.select("doc_opens").collect()
     nodes = sorted({o.doc_id for r in rows for o in r.doc_opens})
