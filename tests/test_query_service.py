@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -65,6 +66,16 @@ def test_unanswered_queries(spark, tables):
     assert want and sorted(map(tuple, analytics.unanswered_queries(spark, tables).collect())) == want
 
 
+def test_packs_of_titles_are_counted_like_single_ones():
+    rnd = random.Random(2)
+    some = lambda most: sorted(rnd.sample("abcdefghijkl", rnd.randint(1, most)))
+    titles, queries = [{"title_words": some(9), "n": rnd.randint(1, 3)} for _ in range(700)], [some(4) for _ in range(300)] + [["a", "none"]]
+    packs = pa.RecordBatch.from_pydict({"queries": [queries, [["a"]]], "titles": [titles, titles[:1]]})
+    got = [(tuple(r["words"]), r["n"]) for rows in wording._title_counts(iter([packs])) for r in rows.to_pylist()]
+    counted = lambda query, among: (tuple(query), sum(t["n"] for t in among if set(query) <= set(t["title_words"])))
+    assert sorted(got) == sorted(c for c in [*(counted(q, titles) for q in queries), counted(["a"], titles[:1])] if c[1])
+
+
 def test_unanswered_queries_need_every_word(spark):
     search = lambda query, found=(), line=True: (query, line, list(found))
     rows = [([search("Tax, LAW tax"), search("tax law"), search("law"), search("no"), search("!"), search("tax", ["d"]), search("act", (), False)],)]
